@@ -35,10 +35,10 @@ def correction_features(df: DataFrame) -> DataFrame:
     ep = F.coalesce(F.col("ep_usd").cast("double"), F.lit(0.0))
     return usd_values(df).select(
         *group_key(), "id",
-        F.coalesce(F.col("effective_plant_key"), F.lit("?")).alias("plant_f"),
-        F.coalesce(trim("txn_rule_code"), F.lit("?")).alias("rule_f"),
-        F.coalesce(F.col("part_base_num_clean"), F.lit("?")).alias("part_f"),
-        F.coalesce(trim("ep_currency_code"), F.lit("?")).alias("currency_f"),
+        F.coalesce(F.nullif(F.col("effective_plant_key"), F.lit("")), F.lit("?")).alias("plant_f"),
+        F.coalesce(F.nullif(trim("txn_rule_code"), F.lit("")), F.lit("?")).alias("rule_f"),
+        F.coalesce(F.nullif(F.col("part_base_num_clean"), F.lit("")), F.lit("?")).alias("part_f"),
+        F.coalesce(F.nullif(trim("ep_currency_code"), F.lit("")), F.lit("?")).alias("currency_f"),
         F.log1p(F.abs(ep)).alias("log_ep_usd"),
         F.log1p(F.abs(F.coalesce(qty, F.lit(0)).cast("double"))).alias("log_qty"),
         F.when(qty < 0, 1.0).otherwise(0.0).alias("negative_qty"),
