@@ -1,6 +1,7 @@
 """Loader of the DuckDB SQL files that state, independently of Spark, what some jobs
 return.  Each ``<job>.sql`` file lies beside this module; ``{WS}`` in a file stands for
-the white-space character set that ``trim`` removes."""
+the white-space character set that ``trim`` removes, ``{GROUPS}`` for the shared
+definition of deduplicated message versions in ``_groups.sqlpart``."""
 
 from __future__ import annotations
 
@@ -16,7 +17,11 @@ def whitespace_sql() -> str:
 
 
 def sql_text(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text().replace("{WS}", whitespace_sql())
+    """The SQL of ``name`` with its shared parts and the white-space set filled in.
+    ``{GROUPS}`` stands for the deduplicated message versions with their rates."""
+    text = (HERE / f"{name}.sql").read_text()
+    text = text.replace("{GROUPS}", (HERE / "_groups.sqlpart").read_text().strip())
+    return text.replace("{WS}", whitespace_sql())
 
 
 def available() -> list[str]:

@@ -1,0 +1,7 @@
+-- Message-side codes: NULL when empty or only NULs, else trimmed with NULs kept.
+WITH v AS (
+  SELECT shipped_from_code AS raw FROM txn_messages UNION SELECT work_center_num FROM txn_messages
+  UNION SELECT ref_part_prefix_num FROM txn_messages UNION SELECT ref_part_base_num FROM txn_messages
+  UNION SELECT ref_part_suffix_num FROM txn_messages UNION SELECT ref_part_control_num FROM txn_messages)
+SELECT raw, CASE WHEN replace(raw, chr(0), '') = '' THEN NULL ELSE trim(raw, {WS}) END AS cleaned
+FROM v WHERE raw IS NOT NULL

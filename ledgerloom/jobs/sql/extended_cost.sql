@@ -1,0 +1,7 @@
+-- Extended actual cost in the transaction currency and in USD.
+WITH {GROUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num,
+       part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code,
+       extended_actual_cost,
+       CAST(CAST(ep_usd AS DECIMAL(25,9)) * CAST(txn_qty_signed AS DECIMAL(12,0)) AS DECIMAL(38,9)) AS extended_actual_cost_usd
+FROM gu

@@ -1,0 +1,6 @@
+-- Rate in force on the event date for each currency role of each message version.
+WITH {GROUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num,
+       part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code,
+       rate_cusinv, rate_ep, rate_le, rate_po, rate_tp
+FROM gr

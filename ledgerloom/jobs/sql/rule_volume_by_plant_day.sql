@@ -1,0 +1,5 @@
+-- Transactions, signed quantity and distinct ids per plant, business day and rule.
+WITH {GROUPS}
+SELECT effective_plant_key, source_business_date AS business_date, trim(txn_rule_code, {WS}) AS txn_rule_code,
+       count(*) AS txns, coalesce(sum(txn_qty_signed), 0)::BIGINT AS qty, count(DISTINCT id) AS ids
+FROM g GROUP BY ALL

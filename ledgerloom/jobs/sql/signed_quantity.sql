@@ -1,0 +1,5 @@
+-- Signed quantity of each message version.
+WITH {GROUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num,
+       part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code, txn_qty_signed
+FROM g

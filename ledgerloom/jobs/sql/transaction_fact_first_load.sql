@@ -1,0 +1,22 @@
+-- The first load of the fact: one row per message version with the cleaned part key,
+-- the latest delivery winning.
+WITH {GROUPS},
+w3 AS (
+  SELECT gu.*,
+    nullif(replace(trim(part_prefix_num, {WS}), chr(0), ''), '') AS c_prefix,
+    nullif(replace(trim(part_base_num, {WS}), chr(0), ''), '') AS c_base,
+    nullif(replace(trim(part_suffix_num, {WS}), chr(0), ''), '') AS c_suffix,
+    nullif(replace(trim(part_control_num, {WS}), chr(0), ''), '') AS c_control
+  FROM gu
+  QUALIFY row_number() OVER (
+    PARTITION BY trim(object_storage_id, {WS}), txn_last_update_timestamp,
+      nullif(replace(trim(part_prefix_num, {WS}), chr(0), ''), ''), nullif(replace(trim(part_base_num, {WS}), chr(0), ''), ''),
+      nullif(replace(trim(part_suffix_num, {WS}), chr(0), ''), ''), nullif(replace(trim(part_control_num, {WS}), chr(0), ''), ''),
+      trim(txn_rule_code, {WS})
+    ORDER BY ingest_ts DESC) = 1)
+SELECT id, object_storage_id, txn_last_update_timestamp, c_prefix AS part_prefix_num, c_base AS part_base_num,
+       c_suffix AS part_suffix_num, c_control AS part_control_num, txn_rule_code, txn_qty_signed,
+       ep_usd AS ep_cost_amt_usd,
+       CAST(CAST(ep_usd AS DECIMAL(25,9)) * CAST(txn_qty_signed AS DECIMAL(12,0)) AS DECIMAL(38,9)) AS extended_actual_cost_usd,
+       TIMESTAMP '2025-07-01 06:00:00' AS load_ts
+FROM w3

@@ -1,0 +1,6 @@
+-- The five amounts in USD, exact, rounded half away from zero to nine places.
+WITH {GROUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num,
+       part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code,
+       cusinv_usd, ep_usd, le_usd, po_usd, tp_usd
+FROM gu
