@@ -19,8 +19,34 @@ SALT_R = "_salt_r"
 SALTS = "_salts"
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads no more than rows + 1."""
+# Largest stored (compressed Parquet) size of a dimension that is broadcast.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def with_size_bound(df: DataFrame, stored_bytes: int | None) -> DataFrame:
+    """Remember the stored size of the table ``df`` reads (for example a staged table),
+    so the broadcast decision needs no Spark job."""
+    if stored_bytes is not None:
+        df._ledgerloom_stored_bytes = stored_bytes
+    return df
+
+
+def size_bound(df: DataFrame) -> int | None:
+    return getattr(df, "_ledgerloom_stored_bytes", None)
+
+
+def bounded_like(derived: DataFrame, source: DataFrame) -> DataFrame:
+    """Carry ``source``'s size bound to ``derived``, which is no larger than it."""
+    return with_size_bound(derived, size_bound(source))
+
+
+def fits_broadcast(df: DataFrame, rows: int, stored_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``df`` is proven small: its recorded stored size is within
+    ``stored_bytes``, or (without a record) a bounded count finds at most ``rows`` rows,
+    reading no more than rows + 1."""
+    recorded = size_bound(df)
+    if recorded is not None:
+        return recorded <= stored_bytes
     return df.limit(rows + 1).count() <= rows
 
 
@@ -76,7 +102,7 @@ def lookup_join(left: DataFrame, right: DataFrame, left_keys: list[str], right_k
     ``right`` is broadcast when a bounded count proves it has at most ``broadcast_rows``
     rows; otherwise the join shuffles with hot keys of ``left`` salted.
     """
-    if has_at_most(right, broadcast_rows):
+    if fits_broadcast(right, broadcast_rows):
         cond = _all(_equal(left_keys, right_keys) + ([extra] if extra is not None else []))
         return left.join(F.broadcast(right), cond, "left")
     spread = spread if spread is not None else F.xxhash64(*[F.col(c) for c in left.columns])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.config import FactConfig, ROLE_AMOUNT_COLUMNS
 from ledgerloom.functions.parse import DATE_PATTERN
 from ledgerloom.functions.text import null_sentinel, trim
-from ledgerloom.operators.joins import lookup_join, one_row_per_key
+from ledgerloom.operators.joins import bounded_like, lookup_join, one_row_per_key
 from ledgerloom.plans.dimensions import DEPARTMENT_ATTRIBUTES, PLANT_ATTRIBUTES, site_countries
 from ledgerloom.plans.transactions import CLEAN_PART_KEY, row_spread
 from ledgerloom.sources.schemas import PART_KEY
@@ -59,6 +59,7 @@ def join_part_master(txns: DataFrame, part_master: DataFrame, cfg: FactConfig, *
     ).select(*[f"_pm{i}" for i in range(4)], "part_desc",
              F.col("effective_in_date").alias("part_effective_in_date"),
              F.col("effective_out_date").alias("_pm_out"))
+    dim = bounded_like(dim, part_master)
     extra = (F.col("part_lookup_date") >= F.col("part_effective_in_date")) & (F.col("part_lookup_date") < F.col("_pm_out"))
     out = lookup_join(left, dim, PART_JOIN_KEY, [f"_pm{i}" for i in range(4)], extra, spread=row_spread(txns), **kw)
     return out.drop(*[f"_pm{i}" for i in range(4)], "_pm_out")
@@ -71,6 +72,7 @@ def join_part_plant(txns: DataFrame, part_plant: DataFrame, cfg: FactConfig, res
         F.col("site_code").alias("_pp_site"), *keys, "analyst_code", "budget_work_std")
     if resolve:
         dim = one_row_per_key(dim, ["_pp_site", *keys])
+    dim = bounded_like(dim, part_plant)
     left = txns if PART_JOIN_KEY[0] in txns.columns else with_part_join_key(txns, CLEAN_PART_KEY, cfg)
     out = lookup_join(left, dim, ["effective_plant_key", *PART_JOIN_KEY], ["_pp_site", *keys],
                       spread=row_spread(txns), **kw)
@@ -80,12 +82,13 @@ def join_part_plant(txns: DataFrame, part_plant: DataFrame, cfg: FactConfig, res
 def join_rates(txns: DataFrame, rates: DataFrame, cfg: FactConfig, date_col: str = "business_event_effective_date", **kw) -> DataFrame:
     """``rate_<role>`` for each currency role: the rate in force on the event date for
     the role's trimmed currency code.  The same small rate table serves all roles."""
-    table = rate_lookup_table(rates)
+    table = bounded_like(rate_lookup_table(rates), rates)
     out = txns
     for role in cfg.roles:
         code = f"_cur_{role}"
         dim = table.select(F.col("currency").alias(f"_r_{role}"), F.col("effective_date").alias(f"_r_from_{role}"),
                            F.col("effective_out").alias(f"_r_to_{role}"), F.col("usd_ratio").alias(f"rate_{role}"))
+        dim = bounded_like(dim, table)
         out = out.withColumn(code, trim(f"{role}_currency_code"))
         extra = (F.col(date_col) >= F.col(f"_r_from_{role}")) & (F.col(date_col) < F.col(f"_r_to_{role}"))
         out = lookup_join(out, dim, [code], [f"_r_{role}"], extra, spread=row_spread(txns), **kw)
@@ -98,6 +101,7 @@ def join_site(txns: DataFrame, sites: DataFrame, countries: DataFrame, resolve:
     dim = site_countries(sites, countries).withColumnRenamed("site_code", "_site")
     if resolve:
         dim = one_row_per_key(dim, ["_site"])
+    dim = bounded_like(dim, sites)
     return lookup_join(txns, dim, ["effective_plant_key"], ["_site"], spread=row_spread(txns), **kw).drop("_site")
 
 
@@ -106,6 +110,7 @@ def join_plant(txns: DataFrame, plants: DataFrame, resolve: bool = True, **kw) -
     dim = plants.select(F.col("site_code").alias("_plant"), *[F.col(c).alias(f"hier_plant_{c}") for c in PLANT_ATTRIBUTES])
     if resolve:
         dim = one_row_per_key(dim, ["_plant"])
+    dim = bounded_like(dim, plants)
     return lookup_join(txns, dim, ["effective_plant_key"], ["_plant"], spread=row_spread(txns), **kw).drop("_plant")
 
 
@@ -116,6 +121,7 @@ def join_department(txns: DataFrame, departments: DataFrame, resolve: bool = Tru
                              *[F.col(c).alias(f"hier_dept_{c}") for c in DEPARTMENT_ATTRIBUTES])
     if resolve:
         dim = one_row_per_key(dim, ["_dept_site", "_dept_key"])
+    dim = bounded_like(dim, departments)
     return lookup_join(txns, dim, ["effective_plant_key", "effective_dept_key"], ["_dept_site", "_dept_key"],
                        spread=row_spread(txns), **kw).drop("_dept_site", "_dept_key")
 
@@ -129,6 +135,7 @@ def join_work_center(txns: DataFrame, work_centers: DataFrame, resolve: bool = T
         F.col("workcenter_name").alias("wc_workcenter_name"))
     if resolve:
         dim = one_row_per_key(dim, ["_wc_site", "_wc", "_wc_dept"])
+    dim = bounded_like(dim, work_centers)
     return lookup_join(txns, dim, ["effective_plant_key", "work_center_num_clean", "effective_dept_key"],
                        ["_wc_site", "_wc", "_wc_dept"], spread=row_spread(txns), **kw).drop("_wc_site", "_wc", "_wc_dept")
 

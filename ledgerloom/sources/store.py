@@ -14,6 +14,7 @@ Nothing is ever deleted.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,10 @@ class _FS:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p)) if s.isDirectory()]
 
+    def size(self, p: str) -> int:
+        """Total bytes stored under ``p`` (a file-system call, no Spark job)."""
+        return int(self.fs.getContentSummary(self.path(p)).getLength())
+
     def list_files(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
@@ -77,14 +82,17 @@ class _FS:
 
 
 def clustered(df: DataFrame, keys: list[str | Column], spread: Column | None = None) -> DataFrame:
-    """Lay rows out together by ``keys`` (range-partitioned and sorted within files).
+    """Lay rows out together by ``keys``, sorted within files.
 
-    ``spread`` adds a high-cardinality tie-breaker to the range key so that a hot key
-    value is split over several files instead of landing in a single task.
+    With ``spread`` (a high-cardinality per-row value) the rows are range-partitioned
+    on the keys followed by ``spread``, so a hot key value is split over several files
+    instead of landing in a single task.  Without it they are hash-partitioned on the
+    keys, which needs no sampling pass; use that for tables without hot keys.
     """
     cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    range_cols = cols + ([spread] if spread is not None else [])
-    return df.repartitionByRange(*range_cols).sortWithinPartitions(*cols)
+    if spread is not None:
+        return df.repartitionByRange(*cols, spread).sortWithinPartitions(*cols)
+    return df.repartition(*cols).sortWithinPartitions(*cols)
 
 
 class VersionedTable:
@@ -143,9 +151,15 @@ class StagingArea:
     def is_complete(self, step: str) -> bool:
         return self._fs.exists(self._marker(step))
 
+    def _record(self, step: str) -> dict:
+        return json.loads(self._fs.read_text(self._marker(step)))
+
     def read(self, step: str) -> DataFrame:
-        location = self._fs.read_text(self._marker(step)).strip()
-        return self.spark.read.parquet(location)
+        return self.spark.read.parquet(self._record(step)["location"])
+
+    def size_bytes(self, step: str) -> int:
+        """Stored size of a completed step, recorded when it was staged."""
+        return int(self._record(step)["bytes"])
 
     def stage(self, step: str, build, cluster_by: list | None = None, spread: Column | None = None) -> DataFrame:
         """Return the staged table of ``step``, building and recording it if needed.
@@ -159,5 +173,6 @@ class StagingArea:
             df = clustered(df, cluster_by, spread)
         location = f"{self.base}/{step}/attempt-{uuid.uuid4().hex}"
         df.write.parquet(location)
-        self._fs.write_text(self._marker(step), location)
+        record = {"location": location, "bytes": self._fs.size(location)}
+        self._fs.write_text(self._marker(step), json.dumps(record))
         return self.spark.read.parquet(location)
