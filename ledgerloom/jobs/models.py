@@ -3,7 +3,8 @@
 * ``correction_likelihood_model`` trains a logistic regression (Spark ML, distributed
   training) that scores how likely a transaction is to carry a correction, from plant,
   rule code, part and cost features.  Training uses the versions whose id hashes into
-  the training share; the rest are held out and every transaction is scored.
+  the training share (the regularisation is chosen on a validation share of it); the
+  rest are held out, and every transaction is scored.
 * ``unit_cost_anomaly_flags`` flags unit costs far from their part-and-plant history
   using a robust z-score (median and median absolute deviation, both mergeable
   quantile summaries), with no labels.
@@ -13,8 +14,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,13 +50,20 @@ def correction_features(df: DataFrame) -> DataFrame:
     )
 
 
-def correction_model(train: DataFrame) -> Pipeline:
+def correction_model(train: DataFrame, reg_params: tuple[float, ...] = (0.01, 0.1, 1.0)):
+    """Fit the pipeline, choosing the regularisation by held-out log loss on a
+    validation share of the training rows."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
+    pipeline = Pipeline(stages=[*indexers, encoder, assembler, lr])
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")
+    search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+                                  trainRatio=0.75, seed=7)
+    return search.fit(train).bestModel
 
 
 def correction_likelihood_model(spark: SparkSession, source_dir: str) -> DataFrame:
