@@ -19,9 +19,9 @@ SECOND_RUN_TS = dt.datetime(2025, 10, 3, 6, 0, 0)
 # Messages that landed before this time make up the earlier run of the incremental example.
 EARLIER_RUN_CUTOFF = dt.datetime(2025, 7, 1)
 
-CONTRACT_KEY = ["object_storage_id", "txn_last_update_timestamp", "part_prefix_num", "part_base_num",
+VERSION_KEY_COLUMNS = ["object_storage_id", "txn_last_update_timestamp", "part_prefix_num", "part_base_num",
                 "part_suffix_num", "part_control_num", "txn_rule_code"]
-FACT_SUMMARY_COLUMNS = ["id", *CONTRACT_KEY, "txn_qty_signed", "ep_cost_amt_usd", "extended_actual_cost_usd", "load_ts"]
+FACT_SUMMARY_COLUMNS = ["id", *VERSION_KEY_COLUMNS, "txn_qty_signed", "ep_cost_amt_usd", "extended_actual_cost_usd", "load_ts"]
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

@@ -1,5 +1,5 @@
 """Loader of the DuckDB SQL files that state, independently of Spark, what some jobs
-return.  Each ``<job>.sql`` file lies beside this module; ``{WS}`` in a file stands for
+return.  Each ``<job>.sql`` file lies in the ``sql`` folder beside this module; ``{WS}`` in a file stands for
 the white-space character set that ``trim`` removes, ``{GROUPS}`` for the shared
 definition of deduplicated message versions in ``_groups.sqlpart``."""
 
@@ -28,5 +28,5 @@ def available() -> list[str]:
     return sorted(p.stem for p in HERE.glob("*.sql"))
 
 
-def oracle_queries() -> dict[str, str]:
+def all_statements() -> dict[str, str]:
     return {name: sql_text(name) for name in available()}

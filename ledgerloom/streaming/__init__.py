@@ -1 +1 @@
-"""Structured Streaming drivers of the message feed."""
+"""Structured Streaming jobs over the message feed."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from compare import diff
 from ledgerloom.config import FactConfig
 from ledgerloom.jobs.common import FACT_SUMMARY_COLUMNS, inputs
-from ledgerloom.jobs.oracle import sql_text
+from ledgerloom.jobs.statements import sql_text
 from ledgerloom.plans.fact import FactJob, fact_column_names
 from ledgerloom.sources.store import shared_dir
 
