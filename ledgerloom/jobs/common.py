@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.config import FactConfig
+from ledgerloom.operators.joins import bounded_like
 from ledgerloom.plans import dimensions as dims
 from ledgerloom.plans.transactions import stage_transactions
 from ledgerloom.sources.store import shared_dir
@@ -45,8 +46,9 @@ def staged_dimension(spark: SparkSession, source_dir: str, name: str) -> DataFra
     """One staged dimension computed lazily from its input table(s)."""
     cfg = FactConfig()
     if name == "sites":
-        return dims.stage_sites(read_table(spark, source_dir, "sites_a"), read_table(spark, source_dir, "sites_b"))
+        a, b = read_table(spark, source_dir, "sites_a"), read_table(spark, source_dir, "sites_b")
+        return bounded_like(dims.stage_sites(a, b), a, b)
     src = read_table(spark, source_dir, name)
     if name == "fx_rates":
-        return dims.stage_fx_rates(src, cfg.open_interval_end)
-    return getattr(dims, f"stage_{name}")(src)
+        return bounded_like(dims.stage_fx_rates(src, cfg.open_interval_end), src)
+    return bounded_like(getattr(dims, f"stage_{name}")(src), src)

@@ -35,9 +35,11 @@ def size_bound(df: DataFrame) -> int | None:
     return getattr(df, "_ledgerloom_stored_bytes", None)
 
 
-def bounded_like(derived: DataFrame, source: DataFrame) -> DataFrame:
-    """Carry ``source``'s size bound to ``derived``, which is no larger than it."""
-    return with_size_bound(derived, size_bound(source))
+def bounded_like(derived: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Carry the sources' size bound to ``derived``, which is no larger than all of them
+    together (it is built from them by filters, projections, unions or reductions)."""
+    bounds = [size_bound(s) for s in sources]
+    return with_size_bound(derived, sum(bounds) if bounds and None not in bounds else None)
 
 
 def fits_broadcast(df: DataFrame, rows: int, stored_bytes: int = BROADCAST_BYTES) -> bool:

@@ -101,7 +101,7 @@ def join_site(txns: DataFrame, sites: DataFrame, countries: DataFrame, resolve:
     dim = site_countries(sites, countries).withColumnRenamed("site_code", "_site")
     if resolve:
         dim = one_row_per_key(dim, ["_site"])
-    dim = bounded_like(dim, sites)
+    dim = bounded_like(dim, sites, countries)
     return lookup_join(txns, dim, ["effective_plant_key"], ["_site"], spread=row_spread(txns), **kw).drop("_site")
 
 

@@ -22,7 +22,7 @@ from ledgerloom.plans.enrich import enrich_transactions
 from ledgerloom.plans.measures import derive_measures, resolve_fanout
 from ledgerloom.plans.transactions import STAGED_CLUSTER_KEYS, row_spread, stage_transactions
 from ledgerloom.sources.schemas import PASS_THROUGH_COLUMNS
-from ledgerloom.operators.joins import with_size_bound
+from ledgerloom.operators.joins import bounded_like, with_size_bound
 from ledgerloom.sources.store import StagingArea, VersionedTable, _FS
 
 FACT_KEY = "id"
@@ -104,7 +104,8 @@ def stage_dimensions(inputs: dict[str, DataFrame], cfg: FactConfig, staging: Sta
     out = {}
     for name, build in builders.items():
         if staging is None:
-            out[name] = build()
+            sources = [inputs["sites_a"], inputs["sites_b"]] if name == "sites" else [inputs[name]]
+            out[name] = bounded_like(build(), *sources)
         else:
             out[name] = staging.stage(f"dim_{name}", build, cluster_by=dims.CLUSTER_KEYS[name])
             # The staged size bounds every lookup table derived from this dimension.

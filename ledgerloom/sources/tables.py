@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, TimestampNTZType, TimestampType
 
+from ledgerloom.operators.joins import with_size_bound
 from ledgerloom.sources.schemas import INPUT_SCHEMAS
+from ledgerloom.sources.store import _FS
 
 
 class SchemaError(ValueError):
@@ -46,9 +48,15 @@ def check_schema(df: DataFrame, table: str, required: list[tuple[str, str]] | No
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = True) -> DataFrame:
-    """Read one input table (Parquet) and check its declared columns."""
-    df = spark.read.parquet(table_path(source_dir, name))
-    return check_schema(df, name) if check and name in INPUT_SCHEMAS else df
+    """Read one input table (Parquet) and check its declared columns.
+
+    The table's stored size is recorded on the DataFrame; tables derived from it by
+    filters and projections are no larger, so broadcast decisions on them need no job.
+    """
+    path = table_path(source_dir, name)
+    df = spark.read.parquet(path)
+    df = check_schema(df, name) if check and name in INPUT_SCHEMAS else df
+    return with_size_bound(df, _FS(spark, path).size(path))
 
 
 def read_inputs(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
