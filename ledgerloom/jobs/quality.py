@@ -257,16 +257,29 @@ def input_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def part_validity_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pairs of newest part-master rows of one cleaned part key with overlapping periods."""
+    """Pairs of newest part-master rows of one cleaned part key with overlapping periods.
+
+    Two periods overlap exactly when the later start lies inside both.  Each period is
+    listed under the calendar years it covers (up to the latest start in the table), the
+    join compares only periods sharing a year, and a pair is kept only in the year of its
+    later start, so it appears once and no two periods of different years are compared.
+    """
     pm = staged_dimension(spark, source_dir, "part_master").where(
-        F.col("effective_in_date").isNotNull() & F.col("effective_out_date").isNotNull())
-    pm = pm.withColumn("_k", F.struct(*[null_sentinel(c).alias(c) for c in PART_KEY])).withColumn(
+        F.col("effective_in_date").isNotNull() & F.col("effective_out_date").isNotNull()
+        & (F.col("effective_in_date") < F.col("effective_out_date")))
+    last_start = pm.select(F.max("effective_in_date")).scalar()
+    pm = pm.withColumn("_k", F.struct(*PART_KEY)).withColumn(
         "_order", F.struct("effective_in_date", "site_code", "part_desc", "effective_out_date", "part_num"))
+    last_year = F.least(F.year(F.date_sub("effective_out_date", 1)), F.year(last_start))
+    pm = pm.withColumn("_year", F.explode(F.sequence(F.year("effective_in_date"), F.greatest(F.year("effective_in_date"), last_year))))
     a = pm.select(*[F.col(c).alias(f"a_{c}") for c in pm.columns])
     b = pm.select(*[F.col(c).alias(f"b_{c}") for c in pm.columns])
-    pairs = a.join(b, (F.col("a__k") == F.col("b__k")) & (F.col("a__order") < F.col("b__order"))
+    later_start = F.greatest("a_effective_in_date", "b_effective_in_date")
+    pairs = a.join(b, F.col("a__k").eqNullSafe(F.col("b__k")) & (F.col("a__year") == F.col("b__year"))
+                   & (F.col("a__order") < F.col("b__order"))
                    & (F.col("a_effective_in_date") < F.col("b_effective_out_date"))
-                   & (F.col("b_effective_in_date") < F.col("a_effective_out_date")))
+                   & (F.col("b_effective_in_date") < F.col("a_effective_out_date"))
+                   & (F.year(later_start) == F.col("a__year")))
     return pairs.select(
         key_text(*[F.col(f"a_{c}") for c in PART_KEY]).alias("part_key"),
         F.col("a_site_code").alias("site_a"), F.col("a_effective_in_date").alias("in_a"), F.col("a_effective_out_date").alias("out_a"),
@@ -274,15 +287,21 @@ def part_validity_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def out_of_order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Versions that first landed after a newer version of the same id."""
+    """Versions that first landed after a newer version of the same id.
+
+    For a version v, the greatest version that landed strictly earlier is a running
+    maximum over the id's landing instants.  When it exceeds v it is the answer (it is
+    the greatest newer version landed before v); otherwise no newer version landed
+    earlier.  One sort per id, no pairs of versions are formed.
+    """
     landed = messages(spark, source_dir).where(F.col("id").isNotNull() & F.col("txn_last_update_timestamp").isNotNull()).groupBy(
         "id", F.col("txn_last_update_timestamp").alias("version")).agg(F.min("ingest_ts").alias("landed"))
-    newer = landed.select(F.col("id").alias("n_id"), F.col("version").alias("n_version"), F.col("landed").alias("n_landed"))
-    pairs = landed.join(newer, (F.col("id") == F.col("n_id")) & (F.col("n_version") > F.col("version"))
-                        & (F.col("n_landed") < F.col("landed")))
-    best = pairs.groupBy("id", "version", "landed").agg(F.max(F.struct("n_version", "n_landed")).alias("n"))
-    return best.select("id", "version", "landed", F.col("n.n_version").alias("newer_version"),
-                       F.col("n.n_landed").alias("newer_landed"))
+    per_instant = landed.groupBy("id", "landed").agg(F.max(F.struct("version", "landed")).alias("best"))
+    earlier = Window.partitionBy("id").orderBy("landed").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_instant.select("id", "landed", F.max("best").over(earlier).alias("before"))
+    out = landed.join(prefix, ["id", "landed"]).where(F.col("before.version") > F.col("version"))
+    return out.select("id", "version", "landed", F.col("before.version").alias("newer_version"),
+                      F.col("before.landed").alias("newer_landed"))
 
 
 def dimension_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:

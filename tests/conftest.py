@@ -40,4 +40,5 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return f"{os.path.dirname(data_root().rstrip('/'))}/odd" if not os.path.isdir(f"{data_root()}/odd") else f"{data_root()}/odd"
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return f"{data_root()}/odd"

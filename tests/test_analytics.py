@@ -157,3 +157,21 @@ def test_anomaly_flags_use_robust_z(spark, small_dir):
     for r in out:
         if r.is_anomaly:
             assert r.history >= 5 and abs(r.robust_z) > 3.5
+
+
+def test_part_validity_overlaps_brute_force(spark, odd_dir):
+    from ledgerloom.jobs.common import staged_dimension
+    rows = staged_dimension(spark, odd_dir, "part_master").where(
+        F.col("effective_in_date").isNotNull() & F.col("effective_out_date").isNotNull()).collect()
+    expected = []
+    for i, a in enumerate(rows):
+        for b in rows[i + 1:]:
+            ka, kb = tuple(a[c] for c in PART_KEY), tuple(b[c] for c in PART_KEY)
+            if ka != kb or not (a.effective_in_date < b.effective_out_date and b.effective_in_date < a.effective_out_date):
+                continue
+            order = lambda r: (r.effective_in_date, r.site_code or "", r.part_desc or "", r.effective_out_date, r.part_num or "")
+            x, y = (a, b) if order(a) <= order(b) else (b, a)
+            expected.append(("|".join(v or "" for v in ka), x.site_code, x.effective_in_date, x.effective_out_date,
+                             y.site_code, y.effective_in_date, y.effective_out_date))
+    got = [tuple(r) for r in quality.part_validity_overlaps(spark, odd_dir).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
