@@ -1,0 +1,14 @@
+-- Amounts per plant, currency role and trimmed currency, in the transaction currency and USD.
+WITH {GROUPS},
+r AS (
+  SELECT effective_plant_key, 'cusinv' AS role, trim(cusinv_currency_code, {WS}) AS currency, cusinv_cost_amt AS a, cusinv_usd AS usd FROM gu
+  UNION ALL SELECT effective_plant_key, 'ep', trim(ep_currency_code, {WS}), ep_cost_amt, ep_usd FROM gu
+  UNION ALL SELECT effective_plant_key, 'le', trim(le_currency_code, {WS}), le_cost_amt, le_usd FROM gu
+  UNION ALL SELECT effective_plant_key, 'po', trim(po_currency_code, {WS}), po_unit_cost_amt, po_usd FROM gu
+  UNION ALL SELECT effective_plant_key, 'tp', trim(tp_currency_code, {WS}), tp_unit_cost_amt, tp_usd FROM gu),
+t AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(a, {WS}), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(trim(a, {WS}) AS DECIMAL(38,9)) END AS amount
+  FROM r)
+SELECT effective_plant_key, role, currency, CAST(sum(amount) AS DECIMAL(38,9)) AS amount,
+  CAST(sum(usd) AS DECIMAL(38,9)) AS amount_usd, count(*) FILTER (WHERE usd IS NULL) AS unconverted
+FROM t WHERE amount IS NOT NULL GROUP BY ALL

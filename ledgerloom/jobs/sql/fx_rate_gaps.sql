@@ -1,0 +1,12 @@
+-- Currency codes and event months used without a rate in force.
+WITH {GROUPS},
+r AS (
+  SELECT business_event_effective_date AS d, trim(cusinv_currency_code, {WS}) AS currency, cusinv_cost_amt AS a, rate_cusinv AS rate FROM gr
+  UNION ALL SELECT business_event_effective_date, trim(ep_currency_code, {WS}), ep_cost_amt, rate_ep FROM gr
+  UNION ALL SELECT business_event_effective_date, trim(le_currency_code, {WS}), le_cost_amt, rate_le FROM gr
+  UNION ALL SELECT business_event_effective_date, trim(po_currency_code, {WS}), po_unit_cost_amt, rate_po FROM gr
+  UNION ALL SELECT business_event_effective_date, trim(tp_currency_code, {WS}), tp_unit_cost_amt, rate_tp FROM gr)
+SELECT currency, date_trunc('month', d)::DATE AS month, count(*) AS uses,
+  count(*) FILTER (WHERE regexp_full_match(trim(a, {WS}), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND try_cast(trim(a, {WS}) AS DECIMAL(38,9)) IS NOT NULL) AS amount_rows
+FROM r WHERE currency IS NOT NULL AND currency <> '' AND d IS NOT NULL AND rate IS NULL GROUP BY ALL

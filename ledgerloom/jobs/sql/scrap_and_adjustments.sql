@@ -1,0 +1,20 @@
+-- Four-wall variance and labour-hour adjustments per plant and department key.
+WITH {GROUPS},
+k AS (
+  SELECT effective_plant_key,
+    CASE WHEN regexp_full_match(trim(dept_code, {WS}), '[+-]?[0-9]+') AND try_cast(trim(dept_code, {WS}) AS BIGINT) IS NOT NULL
+              AND length(trim(dept_code, {WS})) < 4 THEN lpad(trim(dept_code, {WS}), 4, '0')
+         WHEN replace(dept_code, chr(0), '') = '' THEN NULL ELSE trim(dept_code, {WS}) END AS effective_dept_key,
+    part_four_wall_variance_qty AS fw_raw, part_labor_hour_adj_qty AS lh_raw,
+    CASE WHEN regexp_full_match(trim(part_four_wall_variance_qty, {WS}), '[+-]?[0-9]+') THEN try_cast(trim(part_four_wall_variance_qty, {WS}) AS BIGINT)
+         WHEN regexp_full_match(trim(part_four_wall_variance_qty, {WS}), '[+-]?0[xX][0-9a-fA-F]+')
+           THEN (CASE WHEN trim(part_four_wall_variance_qty, {WS}) LIKE '-%' THEN -1 ELSE 1 END) * try_cast(regexp_replace(trim(part_four_wall_variance_qty, {WS}), '^[+-]', '') AS BIGINT) END AS fw,
+    CASE WHEN regexp_full_match(trim(part_labor_hour_adj_qty, {WS}), '[+-]?[0-9]+') THEN try_cast(trim(part_labor_hour_adj_qty, {WS}) AS BIGINT)
+         WHEN regexp_full_match(trim(part_labor_hour_adj_qty, {WS}), '[+-]?0[xX][0-9a-fA-F]+')
+           THEN (CASE WHEN trim(part_labor_hour_adj_qty, {WS}) LIKE '-%' THEN -1 ELSE 1 END) * try_cast(regexp_replace(trim(part_labor_hour_adj_qty, {WS}), '^[+-]', '') AS BIGINT) END AS lh
+  FROM g)
+SELECT effective_plant_key, effective_dept_key,
+  coalesce(sum(fw), 0)::BIGINT AS four_wall_qty, coalesce(sum(lh), 0)::BIGINT AS labor_hour_qty,
+  count(*) FILTER (WHERE coalesce(fw <> 0, false) OR coalesce(lh <> 0, false)) AS adjusted_txns,
+  count(*) FILTER (WHERE (fw_raw IS NOT NULL AND fw IS NULL) OR (lh_raw IS NOT NULL AND lh IS NULL)) AS unreadable
+FROM k GROUP BY ALL

@@ -1,0 +1,14 @@
+-- Cycle-count verification accuracy per plant and business month.
+WITH {GROUPS},
+v AS (
+  SELECT effective_plant_key, date_trunc('month', source_business_date)::DATE AS month,
+    CASE WHEN regexp_full_match(trim(verification_cnt, {WS}), '[+-]?[0-9]+') THEN try_cast(trim(verification_cnt, {WS}) AS BIGINT)
+         WHEN regexp_full_match(trim(verification_cnt, {WS}), '[+-]?0[xX][0-9a-fA-F]+')
+           THEN (CASE WHEN trim(verification_cnt, {WS}) LIKE '-%' THEN -1 ELSE 1 END) * try_cast(regexp_replace(trim(verification_cnt, {WS}), '^[+-]', '') AS BIGINT) END AS cnt,
+    CASE WHEN regexp_full_match(trim(verification_crct_cnt, {WS}), '[+-]?[0-9]+') THEN try_cast(trim(verification_crct_cnt, {WS}) AS BIGINT)
+         WHEN regexp_full_match(trim(verification_crct_cnt, {WS}), '[+-]?0[xX][0-9a-fA-F]+')
+           THEN (CASE WHEN trim(verification_crct_cnt, {WS}) LIKE '-%' THEN -1 ELSE 1 END) * try_cast(regexp_replace(trim(verification_crct_cnt, {WS}), '^[+-]', '') AS BIGINT) END AS crct
+  FROM g)
+SELECT effective_plant_key, month, sum(cnt)::BIGINT AS checks, sum(crct)::BIGINT AS correct,
+  CASE WHEN sum(cnt) <> 0 THEN sum(crct)::DOUBLE / sum(cnt) END AS accuracy
+FROM v WHERE cnt IS NOT NULL AND crct IS NOT NULL GROUP BY ALL
