@@ -1,0 +1,6 @@
+-- Display part numbers of the cleaned (prefix, base, suffix) of message versions.
+WITH {GROUPS},
+k AS (SELECT DISTINCT nullif(replace(trim(part_prefix_num, {WS}), chr(0), ''), '') AS part_prefix_num,
+                      nullif(replace(trim(part_base_num, {WS}), chr(0), ''), '') AS part_base_num,
+                      nullif(replace(trim(part_suffix_num, {WS}), chr(0), ''), '') AS part_suffix_num FROM g)
+SELECT *, coalesce(part_prefix_num, '') || '-' || coalesce(part_base_num, '') || '-' || coalesce(part_suffix_num, '') AS part_num FROM k

@@ -1,0 +1,6 @@
+-- Current work standard of each message version, from tenths to units.
+WITH {GROUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num,
+       part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code,
+       CAST(CAST(unit_current_work_std_num AS DECIMAL(38,9)) / 10 AS DECIMAL(38,9)) AS unit_current_work_std
+FROM g

@@ -1,0 +1,7 @@
+-- Effective plant and ship-from of each message version; rule 64 swaps them.
+WITH {GROUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num,
+       part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code, effective_plant_key,
+       CASE WHEN trim(txn_rule_code, {WS}) = '64' THEN trim(plant, {WS})
+            ELSE CASE WHEN replace(shipped_from_code, chr(0), '') = '' THEN NULL ELSE trim(shipped_from_code, {WS}) END END AS ship_from
+FROM g

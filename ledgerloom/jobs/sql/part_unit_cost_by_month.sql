@@ -1,0 +1,11 @@
+-- USD cost per unit for each display part number and business month.
+WITH {GROUPS},
+u AS (
+  SELECT coalesce(nullif(replace(trim(part_prefix_num, {WS}), chr(0), ''), ''), '') || '-' ||
+         coalesce(nullif(replace(trim(part_base_num, {WS}), chr(0), ''), ''), '') || '-' ||
+         coalesce(nullif(replace(trim(part_suffix_num, {WS}), chr(0), ''), ''), '') AS part_num,
+         date_trunc('month', source_business_date)::DATE AS month, abs(txn_qty_signed) AS units,
+         CAST(CAST(ep_usd AS DECIMAL(25,9)) * CAST(abs(txn_qty_signed) AS DECIMAL(12,0)) AS DECIMAL(38,9)) AS cost
+  FROM gu WHERE ep_usd IS NOT NULL AND txn_qty_signed IS NOT NULL AND txn_qty_signed <> 0),
+a AS (SELECT part_num, month, count(*) AS txn_count, sum(units)::BIGINT AS units, CAST(sum(cost) AS DECIMAL(38,9)) AS cost_usd FROM u GROUP BY ALL)
+SELECT *, CAST(CAST(cost_usd AS DECIMAL(25,9)) / CAST(units AS DECIMAL(10,0)) AS DECIMAL(38,9)) AS unit_cost_usd FROM a

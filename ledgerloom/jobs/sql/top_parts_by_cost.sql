@@ -1,0 +1,13 @@
+-- The ten parts with the largest absolute USD extended cost per plant and business month.
+WITH {GROUPS},
+c AS (
+  SELECT effective_plant_key, date_trunc('month', source_business_date)::DATE AS month,
+         coalesce(nullif(replace(trim(part_prefix_num, {WS}), chr(0), ''), ''), '') || '-' ||
+         coalesce(nullif(replace(trim(part_base_num, {WS}), chr(0), ''), ''), '') || '-' ||
+         coalesce(nullif(replace(trim(part_suffix_num, {WS}), chr(0), ''), ''), '') AS part_num,
+         CAST(CAST(ep_usd AS DECIMAL(25,9)) * CAST(txn_qty_signed AS DECIMAL(12,0)) AS DECIMAL(38,9)) AS ext
+  FROM gu),
+p AS (SELECT effective_plant_key, month, part_num, CAST(sum(abs(ext)) AS DECIMAL(38,9)) AS abs_cost_usd
+      FROM c WHERE ext IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY effective_plant_key, month ORDER BY abs_cost_usd DESC, part_num ASC) AS rank FROM p)
+SELECT effective_plant_key, month, rank::INT AS rank, part_num, abs_cost_usd FROM r WHERE rank <= 10
