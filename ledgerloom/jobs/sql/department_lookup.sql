@@ -1,0 +1,4 @@
+-- Department records by plant and padded scrap department.
+WITH {GROUPS}, {LOOKUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code, depts.universal_id, depts.zone_process_coach, depts.area, depts.department
+FROM gk LEFT JOIN depts ON gk.effective_plant_key = depts.site_code AND gk.effective_dept_key = depts.scrap_dept

@@ -1,0 +1,7 @@
+-- Universal id and process coach from the work center, else the department, column by column.
+WITH {GROUPS}, {LOOKUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code, coalesce(wcs.universal_id, depts.universal_id) AS universal_id_final,
+       coalesce(wcs.zone_process_coach, depts.zone_process_coach) AS zone_process_coach_final
+FROM gk LEFT JOIN depts ON gk.effective_plant_key = depts.site_code AND gk.effective_dept_key = depts.scrap_dept
+  LEFT JOIN wcs ON gk.effective_plant_key = wcs.site_code AND gk.work_center_num_clean = wcs.work_center
+  AND gk.effective_dept_key = wcs.dept_code

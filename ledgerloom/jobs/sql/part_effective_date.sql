@@ -1,0 +1,3 @@
+-- Date at which each message version looks up its part-master version.
+WITH {GROUPS}, {LOOKUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code, lookup_date FROM gk

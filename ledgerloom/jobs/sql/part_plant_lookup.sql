@@ -1,0 +1,6 @@
+-- Plant-level part records of each message version; the analyst only for rule 50.
+WITH {GROUPS}, {LOOKUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code, CASE WHEN trim(txn_rule_code, {WS}) = '50' THEN pp.analyst_code END AS cycle_check_analyst, pp.budget_work_std
+FROM gk LEFT JOIN pp ON gk.effective_plant_key = pp.site_code
+  AND coalesce(gk.c_prefix, 'NULL') = coalesce(pp.p, 'NULL') AND coalesce(gk.c_base, 'NULL') = coalesce(pp.b, 'NULL')
+  AND coalesce(gk.c_suffix, 'NULL') = coalesce(pp.s, 'NULL') AND coalesce(gk.c_control, 'NULL') = coalesce(pp.c, 'NULL')

@@ -1,0 +1,6 @@
+-- Part-master versions valid on each message version's lookup date (NULL written as 'NULL').
+WITH {GROUPS}, {LOOKUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code, pm.part_desc, pm.effective_in_date
+FROM gk LEFT JOIN pm ON coalesce(gk.c_prefix, 'NULL') = coalesce(pm.p, 'NULL') AND coalesce(gk.c_base, 'NULL') = coalesce(pm.b, 'NULL')
+  AND coalesce(gk.c_suffix, 'NULL') = coalesce(pm.s, 'NULL') AND coalesce(gk.c_control, 'NULL') = coalesce(pm.c, 'NULL')
+  AND gk.lookup_date >= pm.effective_in_date AND gk.lookup_date < pm.effective_out_date

@@ -1,0 +1,5 @@
+-- Site name and two- and three-letter country of each message version's plant.
+WITH {GROUPS}, {LOOKUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code, sites.site_name, sites.country_alpha2, countries.alpha3 AS country_alpha3
+FROM gk LEFT JOIN sites ON gk.effective_plant_key = sites.site_code
+  LEFT JOIN countries ON sites.country_alpha2 = countries.alpha2

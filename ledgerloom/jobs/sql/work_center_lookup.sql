@@ -1,0 +1,5 @@
+-- Work-center records by plant, work center and department key.
+WITH {GROUPS}, {LOOKUPS}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code, wcs.universal_id, wcs.zone_process_coach, wcs.workcenter_name
+FROM gk LEFT JOIN wcs ON gk.effective_plant_key = wcs.site_code AND gk.work_center_num_clean = wcs.work_center
+  AND gk.effective_dept_key = wcs.dept_code

@@ -1,7 +1,8 @@
 """Loader of the DuckDB SQL files that state, independently of Spark, what some jobs
 return.  Each ``<job>.sql`` file lies in the ``sql`` folder beside this module; ``{WS}`` in a file stands for
 the white-space character set that ``trim`` removes, ``{GROUPS}`` for the shared
-definition of deduplicated message versions in ``_groups.sqlpart``."""
+definition of deduplicated message versions in ``_groups.sqlpart``, ``{LOOKUPS}`` for
+the staged dimensions in ``_lookups.sqlpart``."""
 
 from __future__ import annotations
 
@@ -21,6 +22,7 @@ def sql_text(name: str) -> str:
     ``{GROUPS}`` stands for the deduplicated message versions with their rates."""
     text = (HERE / f"{name}.sql").read_text()
     text = text.replace("{GROUPS}", (HERE / "_groups.sqlpart").read_text().strip())
+    text = text.replace("{LOOKUPS}", (HERE / "_lookups.sqlpart").read_text().strip())
     return text.replace("{WS}", whitespace_sql())
 
 
