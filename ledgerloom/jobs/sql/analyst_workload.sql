@@ -1,0 +1,7 @@
+-- Rule-50 message versions and distinct parts per cycle-check analyst and month.
+WITH {GROUPS}, {LOOKUPS}, {BUDGET}
+SELECT analyst_code AS cycle_check_analyst, date_trunc('month', source_business_date)::DATE AS month,
+  count(DISTINCT (trim(object_storage_id, {WS}), txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num,
+                  part_control_num, trim(txn_rule_code, {WS}))) AS txns,
+  count(DISTINCT (c_prefix, c_base, c_suffix, c_control)) AS parts
+FROM bw WHERE trim(txn_rule_code, {WS}) = '50' GROUP BY ALL

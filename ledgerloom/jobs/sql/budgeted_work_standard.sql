@@ -1,0 +1,3 @@
+-- Budgeted work standard across the cutover, with the plant-level fallback.
+WITH {GROUPS}, {LOOKUPS}, {BUDGET}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code, budget_work_std, rescaled, final FROM bf

@@ -1,0 +1,7 @@
+-- Rule-80 transactions around the cutover and the treatment each received.
+WITH {GROUPS}, {LOOKUPS}, {BUDGET}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num,
+       part_suffix_num, part_control_num, business_event_effective_date AS event_date, receipt_date,
+       CASE WHEN rescaled IS NULL THEN 'dropped' WHEN rescaled = b THEN 'as_is' ELSE 'divided' END AS treatment, final
+FROM bf
+WHERE trim(txn_rule_code, {WS}) = '80' AND business_event_effective_date BETWEEN DATE '2025-08-22' AND DATE '2025-08-24'

@@ -1,0 +1,15 @@
+-- Extended actual cost in USD per effective plant and business month of the first-load fact.
+WITH {GROUPS},
+w3 AS (
+  SELECT gu.* FROM gu
+  QUALIFY row_number() OVER (
+    PARTITION BY trim(object_storage_id, {WS}), txn_last_update_timestamp,
+      nullif(replace(trim(part_prefix_num, {WS}), chr(0), ''), ''), nullif(replace(trim(part_base_num, {WS}), chr(0), ''), ''),
+      nullif(replace(trim(part_suffix_num, {WS}), chr(0), ''), ''), nullif(replace(trim(part_control_num, {WS}), chr(0), ''), ''),
+      trim(txn_rule_code, {WS})
+    ORDER BY ingest_ts DESC) = 1),
+f AS (SELECT effective_plant_key, date_trunc('month', source_business_date)::DATE AS month, txn_qty_signed,
+             CAST(CAST(ep_usd AS DECIMAL(25,9)) * CAST(txn_qty_signed AS DECIMAL(12,0)) AS DECIMAL(38,9)) AS ext FROM w3)
+SELECT effective_plant_key, month, count(*) AS txn_count, sum(txn_qty_signed)::BIGINT AS qty,
+  CAST(sum(ext) AS DECIMAL(38,9)) AS cost_usd, count(*) FILTER (WHERE ext IS NULL) AS missing_usd
+FROM f GROUP BY ALL

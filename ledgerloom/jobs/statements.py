@@ -2,7 +2,8 @@
 return.  Each ``<job>.sql`` file lies in the ``sql`` folder beside this module; ``{WS}`` in a file stands for
 the white-space character set that ``trim`` removes, ``{GROUPS}`` for the shared
 definition of deduplicated message versions in ``_groups.sqlpart``, ``{LOOKUPS}`` for
-the staged dimensions in ``_lookups.sqlpart``."""
+the staged dimensions in ``_lookups.sqlpart``, ``{BUDGET}`` for the budgeted work
+standard in ``_budget.sqlpart``."""
 
 from __future__ import annotations
 
@@ -23,6 +24,7 @@ def sql_text(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text()
     text = text.replace("{GROUPS}", (HERE / "_groups.sqlpart").read_text().strip())
     text = text.replace("{LOOKUPS}", (HERE / "_lookups.sqlpart").read_text().strip())
+    text = text.replace("{BUDGET}", (HERE / "_budget.sqlpart").read_text().strip())
     return text.replace("{WS}", whitespace_sql())
 
 
