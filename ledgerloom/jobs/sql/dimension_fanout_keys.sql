@@ -1,0 +1,11 @@
+-- Dimension join keys that match more than one staged row.
+WITH {GROUPS}, {LOOKUPS},
+pl AS (SELECT trim(site_code, {WS}) AS site_code FROM plants WHERE snapshot_date = (SELECT max(snapshot_date) FROM plants)),
+k AS (
+  SELECT 'part_master' AS dimension, coalesce(p, 'NULL') || '|' || coalesce(b, 'NULL') || '|' || coalesce(s, 'NULL') || '|' || coalesce(c, 'NULL') AS key_text FROM pm
+  UNION ALL SELECT 'part_plant', coalesce(site_code, '') || '|' || coalesce(p, 'NULL') || '|' || coalesce(b, 'NULL') || '|' || coalesce(s, 'NULL') || '|' || coalesce(c, 'NULL') FROM pp
+  UNION ALL SELECT 'sites', coalesce(site_code, '') FROM sites
+  UNION ALL SELECT 'plants', coalesce(site_code, '') FROM pl
+  UNION ALL SELECT 'departments', coalesce(site_code, '') || '|' || coalesce(scrap_dept, '') FROM depts
+  UNION ALL SELECT 'work_centers', coalesce(site_code, '') || '|' || coalesce(work_center, '') || '|' || coalesce(dept_code, '') FROM wcs)
+SELECT dimension, key_text, count(*) AS rows FROM k GROUP BY ALL HAVING count(*) >= 2

@@ -1,0 +1,4 @@
+-- Ids kept in more than one row after deduplication.
+WITH {GROUPS}, {LOOKUPS}, {FANOUT}
+SELECT id, count(*) AS groups, count(DISTINCT txn_last_update_timestamp) AS versions, max(txn_last_update_timestamp) AS newest
+FROM fo GROUP BY id HAVING count(*) >= 2

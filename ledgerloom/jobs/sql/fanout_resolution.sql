@@ -1,0 +1,6 @@
+-- One row per message version with the cleaned part key after the part-master lookup.
+WITH {GROUPS}, {LOOKUPS}, {FANOUT}
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, c_prefix AS part_prefix_num,
+       c_base AS part_base_num, c_suffix AS part_suffix_num, c_control AS part_control_num,
+       trim(txn_rule_code, {WS}) AS txn_rule_code, ingest_ts, in_date AS effective_in_date
+FROM fo

@@ -1,0 +1,7 @@
+-- Plant attributes of each message version's effective plant from the newest plant load.
+WITH {GROUPS},
+pl AS (SELECT trim(site_code, {WS}) AS site_code, trim(oploc, {WS}) AS oploc, trim(plant_name, {WS}) AS plant_name,
+              trim(region, {WS}) AS region, trim(currency, {WS}) AS currency
+       FROM plants WHERE snapshot_date = (SELECT max(snapshot_date) FROM plants))
+SELECT trim(object_storage_id, {WS}) AS object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num, part_control_num, trim(txn_rule_code, {WS}) AS txn_rule_code, pl.oploc, pl.plant_name, pl.region, pl.currency
+FROM g LEFT JOIN pl ON g.effective_plant_key = pl.site_code

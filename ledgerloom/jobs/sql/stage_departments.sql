@@ -1,0 +1,19 @@
+-- Newest department load: canonical universal id, padded department codes, trimmed rest.
+WITH t AS (SELECT * FROM departments WHERE snapshot_date = (SELECT max(snapshot_date) FROM departments))
+SELECT trim(site_code, {WS}) AS site_code,
+  lpad(CAST(CASE WHEN regexp_full_match(trim(universal_id, {WS}), '[+-]?[0-9]+') THEN try_cast(trim(universal_id, {WS}) AS BIGINT) END AS VARCHAR), 10, '0') AS universal_id,
+  trim(direct_indirect, {WS}) AS direct_indirect, trim(team_team_leader_level, {WS}) AS team_team_leader_level,
+  trim(zone_process_coach, {WS}) AS zone_process_coach, trim(area, {WS}) AS area, trim(department, {WS}) AS department,
+  trim(global_common_area, {WS}) AS global_common_area, trim(paypoint_department, {WS}) AS paypoint_department,
+  trim(plant_subcode, {WS}) AS plant_subcode, trim(plant_code, {WS}) AS plant_code, trim(oploc, {WS}) AS oploc,
+  trim(timekeeping_system, {WS}) AS timekeeping_system,
+  CASE WHEN regexp_full_match(trim(timekeeping_department, {WS}), '[+-]?[0-9]+') AND try_cast(trim(timekeeping_department, {WS}) AS BIGINT) IS NOT NULL
+            AND length(trim(timekeeping_department, {WS})) < 4 THEN lpad(trim(timekeeping_department, {WS}), 4, '0') ELSE trim(timekeeping_department, {WS}) END AS timekeeping_department,
+  CASE WHEN regexp_full_match(trim(scrap_dept, {WS}), '[+-]?[0-9]+') AND try_cast(trim(scrap_dept, {WS}) AS BIGINT) IS NOT NULL
+            AND length(trim(scrap_dept, {WS})) < 4 THEN lpad(trim(scrap_dept, {WS}), 4, '0') ELSE trim(scrap_dept, {WS}) END AS scrap_dept,
+  CASE WHEN regexp_full_match(trim(crib_dept, {WS}), '[+-]?[0-9]+') AND try_cast(trim(crib_dept, {WS}) AS BIGINT) IS NOT NULL
+            AND length(trim(crib_dept, {WS})) < 4 THEN lpad(trim(crib_dept, {WS}), 4, '0') ELSE trim(crib_dept, {WS}) END AS crib_dept,
+  trim(ext_ref_1, {WS}) AS ext_ref_1, trim(ext_ref_2, {WS}) AS ext_ref_2, trim(ext_ref_3, {WS}) AS ext_ref_3,
+  trim(ext_ref_4, {WS}) AS ext_ref_4, trim(ext_ref_5, {WS}) AS ext_ref_5, trim(ext_ref_6, {WS}) AS ext_ref_6,
+  trim(ext_ref_7, {WS}) AS ext_ref_7
+FROM t

@@ -1,0 +1,12 @@
+-- Budgeted against current work standards per plant, department key and business month.
+WITH {GROUPS}, {LOOKUPS}, {BUDGET},
+pg AS (
+  SELECT trim(object_storage_id, {WS}) AS k0, txn_last_update_timestamp AS k1, part_prefix_num AS k2, part_base_num AS k3,
+         part_suffix_num AS k4, part_control_num AS k5, trim(txn_rule_code, {WS}) AS k6,
+         effective_plant_key, effective_dept_key, date_trunc('month', source_business_date)::DATE AS month,
+         CAST(CAST(CAST(unit_current_work_std_num AS DECIMAL(38,9)) AS DECIMAL(30,9)) / 10 AS DECIMAL(38,9)) AS cur,
+         max(final) AS final
+  FROM bf WHERE unit_current_work_std_num IS NOT NULL GROUP BY ALL)
+SELECT effective_plant_key, effective_dept_key, month, count(*) AS n, CAST(sum(final) AS DECIMAL(38,9)) AS budget_sum,
+  CAST(sum(cur) AS DECIMAL(38,9)) AS current_sum, CAST(sum(final) - sum(cur) AS DECIMAL(38,9)) AS variance
+FROM pg GROUP BY ALL
