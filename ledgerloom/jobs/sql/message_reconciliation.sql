@@ -1,0 +1,14 @@
+-- Message counts per raw plant and business day through each stage of the job.
+WITH {GROUPS}, {LOOKUPS}, {FANOUT},
+e AS (
+  SELECT * FROM txn_messages
+  WHERE source_business_date IS NOT NULL AND trim(status, {WS}) = 'PROCESSED'
+    AND trim(txn_rule_code, {WS}) IN ('51','51E','34','64','64C','50','80','80E','80U','80V','80W','58','74','CE','PC')),
+s AS (
+  SELECT trim(plant, {WS}) AS plant, source_business_date AS business_date, 1 AS r, 0 AS e, 0 AS d, 0 AS f FROM txn_messages
+  UNION ALL SELECT trim(plant, {WS}), source_business_date, 0, 1, 0, 0 FROM e
+  UNION ALL SELECT trim(plant, {WS}), source_business_date, 0, 0, 1, 0 FROM g
+  UNION ALL SELECT trim(plant, {WS}), source_business_date, 0, 0, 0, 1 FROM fo)
+SELECT plant, business_date, sum(r)::BIGINT AS received, sum(e)::BIGINT AS eligible, sum(d)::BIGINT AS deduplicated,
+  sum(f)::BIGINT AS in_fact, (sum(e) - sum(d))::BIGINT AS duplicates_dropped
+FROM s GROUP BY ALL

@@ -1,0 +1,30 @@
+-- Join keys of message versions that find no row in each lookup, with the versions affected.
+WITH {GROUPS}, {LOOKUPS},
+pl AS (SELECT DISTINCT trim(site_code, {WS}) AS site_code FROM plants WHERE snapshot_date = (SELECT max(snapshot_date) FROM plants)),
+u AS (
+  SELECT 'part' AS lookup, coalesce(c_prefix, '') || '|' || coalesce(c_base, '') || '|' || coalesce(c_suffix, '') || '|' || coalesce(c_control, '') AS key_text
+  FROM gk WHERE NOT EXISTS (SELECT 1 FROM pm WHERE coalesce(gk.c_prefix, 'NULL') = coalesce(pm.p, 'NULL') AND coalesce(gk.c_base, 'NULL') = coalesce(pm.b, 'NULL')
+    AND coalesce(gk.c_suffix, 'NULL') = coalesce(pm.s, 'NULL') AND coalesce(gk.c_control, 'NULL') = coalesce(pm.c, 'NULL')
+    AND gk.lookup_date >= pm.effective_in_date AND gk.lookup_date < pm.effective_out_date)
+  UNION ALL
+  SELECT 'part_plant', coalesce(effective_plant_key, '') || '|' || coalesce(c_prefix, '') || '|' || coalesce(c_base, '') || '|' || coalesce(c_suffix, '') || '|' || coalesce(c_control, '')
+  FROM gk WHERE NOT EXISTS (SELECT 1 FROM pp WHERE gk.effective_plant_key = pp.site_code
+    AND coalesce(gk.c_prefix, 'NULL') = coalesce(pp.p, 'NULL') AND coalesce(gk.c_base, 'NULL') = coalesce(pp.b, 'NULL')
+    AND coalesce(gk.c_suffix, 'NULL') = coalesce(pp.s, 'NULL') AND coalesce(gk.c_control, 'NULL') = coalesce(pp.c, 'NULL'))
+  UNION ALL
+  SELECT 'site', coalesce(effective_plant_key, '') FROM gk WHERE NOT EXISTS (SELECT 1 FROM sites WHERE sites.site_code = gk.effective_plant_key)
+  UNION ALL
+  SELECT 'plant', coalesce(effective_plant_key, '') FROM gk WHERE NOT EXISTS (SELECT 1 FROM pl WHERE pl.site_code = gk.effective_plant_key)
+  UNION ALL
+  SELECT 'department', coalesce(effective_plant_key, '') || '|' || coalesce(effective_dept_key, '')
+  FROM gk WHERE NOT EXISTS (SELECT 1 FROM depts WHERE depts.site_code = gk.effective_plant_key AND depts.scrap_dept = gk.effective_dept_key)
+  UNION ALL
+  SELECT 'work_center', coalesce(effective_plant_key, '') || '|' || coalesce(work_center_num_clean, '') || '|' || coalesce(effective_dept_key, '')
+  FROM gk WHERE NOT EXISTS (SELECT 1 FROM wcs WHERE wcs.site_code = gk.effective_plant_key AND wcs.work_center = gk.work_center_num_clean
+    AND wcs.dept_code = gk.effective_dept_key)
+  UNION ALL SELECT 'rate_cusinv', coalesce(trim(cusinv_currency_code, {WS}), '') FROM gr WHERE rate_cusinv IS NULL
+  UNION ALL SELECT 'rate_ep', coalesce(trim(ep_currency_code, {WS}), '') FROM gr WHERE rate_ep IS NULL
+  UNION ALL SELECT 'rate_le', coalesce(trim(le_currency_code, {WS}), '') FROM gr WHERE rate_le IS NULL
+  UNION ALL SELECT 'rate_po', coalesce(trim(po_currency_code, {WS}), '') FROM gr WHERE rate_po IS NULL
+  UNION ALL SELECT 'rate_tp', coalesce(trim(tp_currency_code, {WS}), '') FROM gr WHERE rate_tp IS NULL)
+SELECT lookup, key_text, count(*) AS txns FROM u GROUP BY ALL
