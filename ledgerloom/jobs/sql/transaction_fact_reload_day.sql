@@ -1,0 +1,6 @@
+-- On the reload date the fact is the first load over all messages, stamped with the run's time.
+WITH {GROUPS}, {FIRST_LOAD}
+SELECT id, object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num,
+       part_control_num, txn_rule_code, txn_qty_signed, ep_cost_amt_usd, extended_actual_cost_usd,
+       TIMESTAMP '2025-10-03 06:00:00' AS load_ts
+FROM fl

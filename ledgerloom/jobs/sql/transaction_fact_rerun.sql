@@ -1,0 +1,23 @@
+-- A second run on unchanged inputs: rows below their id's greatest version take the greatest
+-- source row, NULL-id rows are inserted again, everything else keeps the first run.
+WITH {GROUPS}, {FIRST_LOAD},
+src AS (
+  SELECT * FROM fl WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY txn_last_update_timestamp DESC NULLS LAST, ingest_ts DESC NULLS LAST) = 1),
+merged AS (
+  SELECT CASE WHEN s.txn_last_update_timestamp > t.txn_last_update_timestamp THEN s ELSE t END AS r,
+         s.txn_last_update_timestamp > t.txn_last_update_timestamp AS replaced
+  FROM fl t LEFT JOIN src s ON t.id = s.id
+  WHERE t.id IS NOT NULL)
+SELECT r.id, r.object_storage_id, r.txn_last_update_timestamp, r.part_prefix_num, r.part_base_num, r.part_suffix_num,
+       r.part_control_num, r.txn_rule_code, r.txn_qty_signed, r.ep_cost_amt_usd, r.extended_actual_cost_usd,
+       CASE WHEN coalesce(replaced, false) THEN TIMESTAMP '2025-10-03 06:00:00' ELSE TIMESTAMP '2025-07-01 06:00:00' END AS load_ts
+FROM merged
+UNION ALL
+SELECT id, object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num,
+       part_control_num, txn_rule_code, txn_qty_signed, ep_cost_amt_usd, extended_actual_cost_usd, TIMESTAMP '2025-07-01 06:00:00'
+FROM fl WHERE id IS NULL
+UNION ALL
+SELECT id, object_storage_id, txn_last_update_timestamp, part_prefix_num, part_base_num, part_suffix_num,
+       part_control_num, txn_rule_code, txn_qty_signed, ep_cost_amt_usd, extended_actual_cost_usd, TIMESTAMP '2025-10-03 06:00:00'
+FROM fl WHERE id IS NULL

@@ -4,7 +4,7 @@ the white-space character set that ``trim`` removes, ``{GROUPS}`` for the shared
 definition of deduplicated message versions in ``_groups.sqlpart``, ``{LOOKUPS}`` for
 the staged dimensions in ``_lookups.sqlpart``, ``{BUDGET}`` for the budgeted work
 standard in ``_budget.sqlpart``, ``{FANOUT}`` for the final one-row-per-version pick in
-``_fanout.sqlpart``."""
+``_fanout.sqlpart``, ``{FIRST_LOAD}`` for the first-load fact rows in ``_first_load.sqlpart``."""
 
 from __future__ import annotations
 
@@ -27,6 +27,7 @@ def sql_text(name: str) -> str:
     text = text.replace("{LOOKUPS}", (HERE / "_lookups.sqlpart").read_text().strip())
     text = text.replace("{BUDGET}", (HERE / "_budget.sqlpart").read_text().strip())
     text = text.replace("{FANOUT}", (HERE / "_fanout.sqlpart").read_text().strip())
+    text = text.replace("{FIRST_LOAD}", (HERE / "_first_load.sqlpart").read_text().strip())
     return text.replace("{WS}", whitespace_sql())
 
 
