@@ -23,6 +23,11 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 TEXT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}\.[0-9]{2}\.[0-9]{2}(\.[0-9]{1,9})?\z"
 
 
+def ntz_literal(ts) -> Column:
+    """A timestamp_ntz literal of a naive ``datetime``, independent of any time zone."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def safe_int(c: str | Column, trimmed: bool = True) -> Column:
     """Text to bigint: decimal digits or 0x-hex with an optional sign; else NULL."""
     t = trim(c) if trimmed else col_(c)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.config import FactConfig
+from ledgerloom.functions.parse import ntz_literal
 from ledgerloom.operators.merge import latest_per_key, upsert_newer
 from ledgerloom.plans import dimensions as dims
 from ledgerloom.plans.enrich import enrich_transactions
@@ -82,7 +83,7 @@ FACT_COLUMNS: list[tuple[str, str]] = (
 def map_fact_columns(df: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select and rename the derived rows into the fact columns, stamped with ``load_ts``."""
     cols = [F.col(src).alias(name) for name, src in FACT_COLUMNS]
-    cols.append(F.lit(run_ts).cast("timestamp_ntz").alias("load_ts"))
+    cols.append(ntz_literal(run_ts).alias("load_ts"))
     return df.select(*cols, *[F.col(k) for k in keep])
 
 

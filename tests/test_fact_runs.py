@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from ledgerloom.config import FactConfig
+from ledgerloom.functions.parse import ntz_literal
 from ledgerloom.jobs.common import FACT_SUMMARY_COLUMNS, inputs
 from ledgerloom.jobs.statements import sql_text
 from ledgerloom.plans.fact import FactJob, fact_column_names
@@ -101,7 +102,7 @@ def test_reload_day_rebuilds_from_scratch(spark, small_inputs, first_load):
     _, reference = first_load
     job = new_job(spark)
     early = dict(small_inputs)
-    early["txn_messages"] = small_inputs["txn_messages"].where(F.col("ingest_ts") < F.lit(dt.datetime(2025, 7, 1)))
+    early["txn_messages"] = small_inputs["txn_messages"].where(F.col("ingest_ts") < ntz_literal(dt.datetime(2025, 7, 1)))
     job.run(early, FactConfig(run_ts=R1), run_id="1")
     cfg = FactConfig(run_ts=R2, run_date=dt.date(2025, 10, 3))
     run = job.run(small_inputs, cfg, run_id="2")
@@ -113,7 +114,7 @@ def test_reload_day_rebuilds_from_scratch(spark, small_inputs, first_load):
 def test_incremental_merge_rules(spark, small_inputs):
     job = new_job(spark)
     early = dict(small_inputs)
-    early["txn_messages"] = small_inputs["txn_messages"].where(F.col("ingest_ts") < F.lit(dt.datetime(2025, 7, 1)))
+    early["txn_messages"] = small_inputs["txn_messages"].where(F.col("ingest_ts") < ntz_literal(dt.datetime(2025, 7, 1)))
     run1 = job.run(early, FactConfig(run_ts=R1, reload_date=None), run_id="1")
     run2 = job.run(small_inputs, FactConfig(run_ts=R2, reload_date=None), run_id="2")
     before, after = rows(run1.fact), rows(run2.fact)
@@ -130,3 +131,18 @@ def test_incremental_merge_rules(spark, small_inputs):
     new_ids = [r[0] for r in replaced_or_new if r[0] is not None and r[0] not in before_ids]
     assert len(new_ids) == len(set(new_ids))
     assert len(job.table.versions()) == 2
+
+
+def test_results_do_not_depend_on_session_settings(spark, small_inputs, small_dir):
+    """The fact rows are the same under another session time zone and with ANSI mode off."""
+    from ledgerloom.plans.fact import build_fact_rows
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        fact = build_fact_rows(small_inputs, FactConfig(run_ts=R1), R1)
+        n_spark, n_sql, only_spark, only_sql = diff(fact, small_dir, sql_text("transaction_fact_first_load"))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert (only_spark, only_sql) == ([], []) and n_spark == n_sql
