@@ -16,7 +16,7 @@ from ledgerloom.functions.rules import (
     cutover_work_standard, effective_ship_from, first_nonzero, gate_by_rule, signed_quantity,
 )
 from ledgerloom.functions.text import compose_part_number, trim
-from ledgerloom.jobs.common import VERSION_KEY_COLUMNS, staged_dimension, staged_messages
+from ledgerloom.jobs.common import staged_dimension, staged_messages
 from ledgerloom.operators.dedup import content_hash, top1
 from ledgerloom.plans.enrich import (
     join_department, join_part_master, join_part_plant, join_plant, join_rates, join_site,
@@ -181,5 +181,3 @@ def fanout_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
         trim("txn_rule_code").alias("txn_rule_code"), "ingest_ts",
         F.col("part_effective_in_date").alias("effective_in_date"))
 
-
-__all__ = ["VERSION_KEY_COLUMNS"]

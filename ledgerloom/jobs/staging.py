@@ -5,7 +5,6 @@ job lays it out) and returns what was written."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.config import FactConfig
 from ledgerloom.functions.text import trim
@@ -69,7 +68,3 @@ stage_plants = _stage_dimension_job("plants")
 stage_departments = _stage_dimension_job("departments")
 stage_work_centers = _stage_dimension_job("work_centers")
 
-
-__all__ = ["eligible_messages", "latest_delivery_dedup", "stage_transactions", "stage_part_master",
-           "stage_fx_rates", "stage_sites", "stage_part_plant", "stage_plants", "stage_departments",
-           "stage_work_centers", "F"]
