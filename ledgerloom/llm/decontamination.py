@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 13
@@ -28,19 +28,19 @@ _NORMAL = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)
 HITS = "array<struct<first:int,last:int,item:string>>"
 
 
-def words_of(text: str | None) -> list[str]:
-    """Normalised words; one character stands for one byte of UTF-8."""
-    return (text or "").encode("utf-8", "replace").translate(_NORMAL).decode("latin-1").split(" ")
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").translate(_NORMAL).split()
 
 
-def _words(text: str | None) -> list[str]:
-    return [w for w in words_of(text) if w]
+def _spaced(words: list[bytes]) -> str:
+    """Words with a space around each; one character stands for one byte of UTF-8."""
+    return f" {b' '.join(words).decode('latin-1')} "
 
 
 def item_windows(text: str | None, window: int = WINDOW) -> list[str]:
     """Windows of an item, each with a space on both sides.  A shorter item is one window."""
     words = _words(text)
-    return [f" {' '.join(words[i:i + window])} " for i in range(max(1, len(words) - window + 1))] if words else []
+    return [_spaced(words[i:i + window]) for i in range(max(1, len(words) - window + 1))] if words else []
 
 
 def _word_offsets(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +117,7 @@ def _scanned(docs: DataFrame, windows: dict[str, list[str]]) -> DataFrame:
     def scan(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
-            normal = f" {' '.join(_words(text))} "
+            normal = _spaced(_words(text))
             hits, ends = [], None
             for end, (_, size, items) in shared.value.iter(normal):
                 if ends is None:
@@ -130,9 +130,9 @@ def _scanned(docs: DataFrame, windows: dict[str, list[str]]) -> DataFrame:
     return docs.withColumn("_hits", F.concat("_hits", scan("text")))
 
 
-def contaminated(least_share: float = 0.05):
-    """True where at least ``least_share`` of the words, and at least one, are hit."""
-    return (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(least_share) * F.col("n_words"))
+def contaminated(one_in: int = 20) -> Column:
+    """True where at least one word, and one in ``one_in`` words, is hit."""
+    return (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))
 
 
 def benchmark_contamination(spark, source_dir: str) -> DataFrame:
