@@ -36,9 +36,9 @@ from ledgerloom.llm.scratch import stored
 
 LENGTH = 50                 # bytes of a repeated passage
 ANCHOR = 16
-BLOCK_BYTES = 8 << 20       # text that is ranked together
+BLOCK_BYTES = 4 << 20       # text that is ranked together
 SLICE_BITS = 17             # positions ranked at a time, so that the arrays stay in the processor's cache
-GROUP_BYTES = 64 << 20      # text whose ranks one group gathers, about
+GROUP_BYTES = 16 << 20      # text whose ranks one group gathers, about
 LAST = np.iinfo(np.int64).max  # stands for a NULL doc_id: no document is earlier for it
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -267,9 +267,10 @@ def remove_repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) ->
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                block, ranks, _ = revived(row["rows"], row["answers"])
-                yield from _without(block, block.removed(_read_answers(row["earlier"], ranks, parts) > 0)).to_batches()
+            for i in range(batch.num_rows):
+                content, answers, known = (batch[c][i].as_py() for c in ("rows", "answers", "earlier"))
+                block, ranks, _ = revived(content, answers)
+                yield from _without(block, block.removed(_read_answers(known, ranks, parts) > 0)).to_batches()
 
     return asked.join(earlier.withColumnRenamed("answers", "earlier"), "block", "left").mapInArrow(finish, schema)
 
