@@ -1,15 +1,15 @@
 """Removal of long passages that an earlier document already has, by prefix doubling.
 
-Every byte position is ranked by the string that starts there, for strings of 8, 16, 32 and
+Every byte position is ranked by the string that starts there, for strings of 8, 16, 20, 32 and
 finally ``LENGTH`` bytes: the rank of a longer string is a name for the pair of ranks at the
 position and at a growing offset after it.  Spark groups equal ranks over all documents, and
 positions whose rank is unique drop out before longer strings are named.
 
 Two facts keep what is shuffled far below one row for each position, without losing a match:
 
-* In any string of ``LENGTH`` bytes one 16-byte string has the smallest rank, its anchor.
+* In any string of ``LENGTH`` bytes one 20-byte string has the smallest rank, its anchor.
   Equal strings have equal anchors at equal places, so it is enough to send the anchors, one for about
-  18 positions, and to go on with those that occur in several documents.
+  16 positions, and to go on with those that occur in several documents.
 * Neighbouring positions with one anchor form a run.  Where an anchor always has the same
   surroundings, its whole run is ranked as one string; only the other runs, at the
   edges of copied passages, are ranked position by position.
@@ -35,7 +35,8 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, Struc
 from ledgerloom.llm.scratch import stored
 
 LENGTH = 50                 # bytes of a repeated passage
-ANCHOR = 16
+ANCHOR = 20                 # too long for most turns of phrase, short enough to need few anchors
+PRUNING = 5                 # bytes sent of ranks that only tell which positions can drop out
 BLOCK_BYTES = 4 << 20       # text that is ranked together
 SLICE_BITS = 17             # positions ranked at a time, so that the arrays stay in the processor's cache
 GROUP_BYTES = 16 << 20      # text whose ranks one group gathers, about
@@ -80,8 +81,9 @@ class _Runs:
         sixteen = _pair(eight[:-8], eight[8:])
         longer = _pair(sixteen[:-16], sixteen[16:])
         ranks = _pair(longer[:n], longer[LENGTH - 32:][:n])
+        anchors = _pair(sixteen[:len(part) - ANCHOR + 1], eight[ANCHOR - 8:])
         place = np.uint64((1 << (SLICE_BITS + 1)) - 1)
-        marked = (sixteen & ~place) | np.arange(len(sixteen), dtype=np.uint64)  # the leftmost of equal ranks is the smallest
+        marked = (anchors & ~place) | np.arange(len(anchors), dtype=np.uint64)  # the leftmost of equal ranks is the smallest
         anchor = (_smallest(marked, LENGTH - ANCHOR + 1) & place).astype(np.int64)
         inside = np.ones(n, bool)  # strings that end in the document they start in
         for end in offsets[(offsets > start) & (offsets < start + n + LENGTH)] - start:
@@ -90,7 +92,7 @@ class _Runs:
         first = np.flatnonzero(new)
         last = np.r_[first[1:], n] - 1
         first, last = first[inside[first]], last[inside[first]]
-        return first + start, last + start, sixteen[anchor[first]], _pair(ranks[first], ranks[last] + (last - first).astype(np.uint64)), ranks
+        return first + start, last + start, anchors[anchor[first]], _pair(ranks[first], ranks[last] + (last - first).astype(np.uint64)), ranks
 
 
 class _Block:
@@ -170,7 +172,7 @@ def _packed(docs: DataFrame, block_bytes: int) -> DataFrame:
 def _block_row(number: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     out = pa.BufferOutputStream()
     table = pa.Table.from_batches(batches).combine_chunks()
-    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as writer:
         writer.write_table(table)
     return pa.RecordBatch.from_pydict({"block": pa.array([number], pa.int64()), "rows": pa.array([out.getvalue().to_pybytes()], pa.binary())})
 
@@ -181,30 +183,45 @@ _SENT = "part int, block long, ranks binary, facts binary"
 _ANSWER = "block long, part int, answer binary"
 
 
-def _letters(block: int, ranks: np.ndarray, facts: np.ndarray, parts: int) -> pd.DataFrame:
-    """One row for each part that has some of the ranks."""
+def _in_parts(ranks: np.ndarray, facts: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which ranks are sent, by part and then by fact, and the part of each."""
     part = (ranks % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    names, starts = np.unique(part[order], return_index=True)
-    cut = lambda x: [p.tobytes() for p in np.split(x[order], starts[1:])] if len(x) else []
+    order = np.lexsort((facts, part))  # equal documents side by side take little room once compressed
+    return order, part[order]
+
+
+def _low_bytes(values: np.ndarray, width: int) -> bytes:
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
+
+
+def _whole_numbers(content: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(content) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(content, np.uint8).reshape(-1, width)
+    return out.view("<u8").ravel()
+
+
+def _letters(block: int, ranks: np.ndarray, facts: np.ndarray, parts: int, width: int) -> pd.DataFrame:
+    """One row for each part that has some of the ranks.  ``width`` bytes of each number are sent."""
+    order, part = _in_parts(ranks, facts, parts)
+    names, starts = np.unique(part, return_index=True)
+    cut = lambda x: [_low_bytes(p, width) for p in np.split(x[order], starts[1:])] if len(x) else []
     return pd.DataFrame({"part": names, "block": block, "ranks": cut(ranks), "facts": cut(facts)})
 
 
-def _read_answers(answers: list | None, ranks: np.ndarray, parts: int) -> np.ndarray:
+def _read_answers(answers: list | None, ranks: np.ndarray, facts: np.ndarray, parts: int) -> np.ndarray:
     """The answers in the order of ``ranks``."""
     out = np.zeros(len(ranks), np.uint8)
-    order = np.argsort((ranks % np.uint64(parts)).astype(np.int64), kind="stable")
     if len(ranks):
         by_part = sorted(answers, key=lambda a: a["part"])
-        out[order] = np.concatenate([np.frombuffer(a["answer"], np.uint8) for a in by_part])
+        out[_in_parts(ranks, facts, parts)[0]] = np.concatenate([np.frombuffer(a["answer"], np.uint8) for a in by_part])
     return out
 
 
-def _answered(letters: DataFrame, judge) -> DataFrame:
+def _answered(letters: DataFrame, judge, width: int) -> DataFrame:
     """(block, answers): ``judge`` sees all ranks of a part with their facts, sorted by rank."""
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = [len(r) // 8 for r in rows.ranks]
-        ranks, facts = (np.frombuffer(b"".join(rows[c]), "<u8") for c in ("ranks", "facts"))
+        sizes = [len(r) // width for r in rows.ranks]
+        ranks, facts = (_whole_numbers(b"".join(rows[c]), width) for c in ("ranks", "facts"))
         order = np.argsort(ranks)
         starts = np.flatnonzero(np.r_[True, ranks[order][1:] != ranks[order][:-1]])
         out = np.empty(len(ranks), np.uint8)
@@ -246,31 +263,31 @@ def remove_repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) ->
     def send_anchors(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in rows:
             for number, content in zip(part.block, part["rows"]):
-                yield _letters(number, *_Block(content).anchors(), parts)
+                yield _letters(number, *_Block(content).anchors(), parts, PRUNING)
 
-    shared = stored(_answered(blocks.mapInPandas(send_anchors, _SENT), _judge_anchors), "anchors")
+    shared = stored(_answered(blocks.mapInPandas(send_anchors, _SENT), _judge_anchors, PRUNING), "anchors")
 
     def revived(content: bytes, answers: list) -> tuple[_Block, np.ndarray, np.ndarray]:
         block = _Block(content)
-        flags = _read_answers(answers, block.anchors()[0], parts)
+        flags = _read_answers(answers, *block.anchors(), parts)
         return block, *block.strings(flags & 1 > 0, flags & 2 > 0)
 
     def send_strings(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in rows:
             for number, content, answers in zip(part.block, part["rows"], part.answers):
                 _, ranks, earliest = revived(content, answers)
-                yield _letters(number, ranks, earliest, parts)
+                yield _letters(number, ranks, earliest, parts, 8)
 
     asked = blocks.join(shared, "block", "left")
-    earlier = stored(_answered(asked.mapInPandas(send_strings, _SENT), _judge_strings), "strings")
+    earlier = stored(_answered(asked.mapInPandas(send_strings, _SENT), _judge_strings, 8), "strings")
     schema = StructType([f for f in docs.schema if f.name != "text"] + list(_FOUND))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 content, answers, known = (batch[c][i].as_py() for c in ("rows", "answers", "earlier"))
-                block, ranks, _ = revived(content, answers)
-                yield from _without(block, block.removed(_read_answers(known, ranks, parts) > 0)).to_batches()
+                block, ranks, earliest = revived(content, answers)
+                yield from _without(block, block.removed(_read_answers(known, ranks, earliest, parts) > 0)).to_batches()
 
     return asked.join(earlier.withColumnRenamed("answers", "earlier"), "block", "left").mapInArrow(finish, schema)
 
