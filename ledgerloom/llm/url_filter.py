@@ -49,10 +49,10 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
     """Host labels, path segments and query keys, each marked with its place; digits become ``0``."""
     query = F.regexp_extract(F.coalesce(url, F.lit("")), r"\?([^#]*)", 1)
-    marked = [F.transform(F.split(text, split), lambda t, place=place: F.concat(F.lit(place), F.regexp_replace(t, tidy, "$1")))
-              for place, text, split, tidy in (("host ", host, r"\.", "()$"), ("path ", F.regexp_replace(path, r"\d+", "0"), "/", "()$"),
-                                               ("query ", query, "&", "=.*$()"))]
-    return F.array_sort(F.array_distinct(F.filter(F.concat(*marked), lambda t: ~t.endswith(" "))))
+    marked = lambda place, parts: F.transform(F.filter(parts, lambda t: t != ""), lambda t: F.concat(F.lit(place), t))
+    return F.array_sort(F.array_distinct(F.concat(
+        marked("host ", F.split(host, r"\.")), marked("path ", F.split(F.regexp_replace(path, r"\d+", "0"), "/")),
+        marked("query ", F.transform(F.split(query, "&"), lambda t: F.regexp_replace(t, "=.*", ""))))))
 
 
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
