@@ -1,63 +1,88 @@
 """Exact decimal arithmetic for money.
 
 Spark types ``decimal(38,9) * decimal(38,9)`` as ``decimal(38,6)`` and silently drops
-digits.  These helpers narrow the operands first so that every product is exact and
-session-independent, then round half away from zero to nine places.  Operands outside
-the narrowed range stop the run instead of losing precision.
+digits.  These helpers cut the operands into pieces whose products fit, so every result is
+exact before it is rounded, half away from zero, to nine places.  They work over the whole of
+``decimal(38,9)`` and fail the run only when the result itself does not fit.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import col_
 
 MONEY = "decimal(38,9)"
-# Narrowed operand ranges: amount x rate is exact as decimal(38,18), value x quantity is
-# exact as decimal(38,9), a value divided by a small integer is exact before rounding.
-AMOUNT_FOR_RATE = ("decimal(22,9)", 10 ** 13)
-RATE = ("decimal(15,9)", 10 ** 6)
-VALUE_FOR_QTY = ("decimal(25,9)", 10 ** 16)
-QTY = ("decimal(12,0)", 10 ** 12)
-DIVIDEND = ("decimal(30,9)", 10 ** 21)
+GROUP = 10 ** 9         # pieces hold nine digits, the first one up to twenty
+
+
+def _int(value: int) -> Column:
+    return F.lit(str(value)).cast(f"decimal({len(str(value))},0)")
+
+
+def _pieces(c: Column) -> tuple[Column, Column, Column]:
+    """(high, low, nanos) with |c| = high * 10^9 + low + nanos / 10^9.
 
+    Cut from the digits: Spark's remainder and change of sign keep only 34 of the 38.
+    """
+    digits = F.to_char(c, F.lit("S" + "0" * 29 + "." + "0" * 9))
+    return (F.substring(digits, 2, 20).cast("decimal(20,0)"), F.substring(digits, 22, 9).cast("decimal(9,0)"),
+            F.substring(digits, 32, 9).cast("decimal(9,0)"))
+
+
+def _assembled(negative: Column, whole: Column, nanos: Column) -> Column:
+    """The decimal with these parts (``nanos`` may exceed a whole); NULL if it does not fit.
+
+    Built from text: adding two ``decimal(38,9)`` would cost the last digit.
+    """
+    rest = nanos % _int(GROUP)
+    total = whole + ((nanos - rest) / _int(GROUP)).cast("decimal(19,0)")
+    return F.concat(F.when(negative, "-").otherwise(""), total.cast("string"), F.lit("."),
+                    F.lpad(rest.cast("bigint").cast("string"), 9, "0")).try_cast(MONEY)
 
-def _narrow(c: Column, spec: tuple[str, int], what: str) -> Column:
-    type_, bound = spec
-    out_of_range = F.abs(c) >= F.lit(Decimal(bound))
-    message = F.concat(F.lit(f"{what} out of the exact arithmetic range: "), c.cast("string"))
-    return F.when(out_of_range, F.raise_error(message)).otherwise(c.cast(type_))
+
+def _product(a: Column, b: Column) -> Column:
+    (ah, al, an), (bh, bl, bn) = _pieces(a), _pieces(b)
+    fits = lambda x, shift: F.when(x < _int(10 ** (29 - shift)), x.try_cast(f"decimal({29 - shift},0)") * _int(10 ** shift)).try_cast("decimal(29,0)")
+    whole = fits(ah * bh, 18) + fits(ah * bl, 9) + fits(al * bh, 9) + fits(al * bl, 0) + fits(ah * bn, 0) + fits(bh * an, 0)
+    tiny = an * bn
+    left = tiny % _int(GROUP)
+    nanos = al * bn + bl * an + ((tiny - left) / _int(GROUP)).cast("decimal(9,0)") + F.when(left * 2 >= GROUP, 1).otherwise(0)
+    return _assembled((a < 0) != (b < 0), whole, nanos.cast("decimal(20,0)"))
 
 
 def times_rate(amount: str | Column, rate: str | Column) -> Column:
     """amount x rate, exact, rounded half away from zero to 9 places; NULL if either is NULL."""
-    a = _narrow(col_(amount), AMOUNT_FOR_RATE, "amount")
-    r = _narrow(col_(rate), RATE, "rate")
-    return (a * r).cast(MONEY)
+    a, r = col_(amount).cast(MONEY), col_(rate).cast(MONEY)
+    # Nearly all values are small enough for one multiplication; it gives the same digits.
+    small = (F.abs(a) < _int(10 ** 13)) & (F.abs(r) < _int(10 ** 6))
+    direct = (a.try_cast("decimal(22,9)") * r.try_cast("decimal(15,9)")).cast(MONEY)
+    product = _product(a, r)
+    message = F.concat(F.lit("product beyond decimal(38,9): "), a.cast("string"), F.lit(" x "), r.cast("string"))
+    return F.when(small, direct).when(a.isNotNull() & r.isNotNull(), F.coalesce(product, F.raise_error(message).cast(MONEY)))
 
 
 def times_quantity(value: str | Column, qty: str | Column) -> Column:
     """value x integer quantity, exact; a result beyond decimal(38,9) fails the run."""
-    v = _narrow(col_(value), VALUE_FOR_QTY, "value")
-    q = _narrow(col_(qty), QTY, "quantity")
-    return (v * q).cast(MONEY)
-
-
-def divide_by(value: str | Column, divisor: int) -> Column:
-    """value / divisor rounded half away from zero to 9 places."""
-    v = _narrow(col_(value), DIVIDEND, "value")
-    return (v / F.lit(divisor)).cast(MONEY)
+    return times_rate(value, qty)
 
 
 def divide_exact(value: str | Column, units: str | Column) -> Column:
-    """value / integer units rounded half away from zero to 9 places; NULL when units is 0.
+    """value / integer units (a bigint) rounded half away from zero to 9 places; NULL when units is 0.
 
-    With value below 10^16 and units below 10^10 the quotient is computed to 20 places,
-    which is exact enough that the final rounding to 9 places is never a double rounding.
+    Long division, nine digits at a time.
     """
-    v = _narrow(col_(value), VALUE_FOR_QTY, "value")
-    u = _narrow(col_(units), ("decimal(10,0)", 10 ** 10), "units")
-    return F.when(u != 0, (v / u).cast(MONEY))
+    v, u = col_(value).cast(MONEY), col_(units).cast("decimal(19,0)")
+    by, left, quotients = F.when(u != 0, F.abs(u)), _int(0), []
+    for piece in _pieces(v):
+        there = (left * _int(GROUP) + piece).cast("decimal(30,0)")
+        left = (there % by).cast("decimal(19,0)")
+        quotients.append(((there - left) / by).cast("decimal(20,0)"))
+    high, low, nanos = quotients
+    return _assembled((v < 0) != (u < 0), (high * _int(GROUP) + low).cast("decimal(30,0)"), nanos + F.when(left * 2 >= by, 1).otherwise(0))
+
+
+def divide_by(value: str | Column, divisor: int) -> Column:
+    """value / divisor rounded half away from zero to 9 places."""
+    return divide_exact(value, F.lit(divisor))

@@ -32,7 +32,7 @@ def safe_int(c: str | Column, trimmed: bool = True) -> Column:
     """Text to bigint: decimal digits or 0x-hex with an optional sign; else NULL."""
     t = trim(c) if trimmed else col_(c)
     sign = F.when(F.substring(t, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hex_digits = F.regexp_replace(t, r"^[+-]?0[xX]", "")
+    hex_digits = F.regexp_replace(t, r"^[+-]?0[xX]0*(?=[0-9a-fA-F])", "")
     hex_value = (F.conv(hex_digits, 16, 10).try_cast("decimal(21,0)") * sign).try_cast("bigint")
     return (
         F.when(t.rlike(INT_PATTERN), t.try_cast("bigint"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.config import FactConfig
 from ledgerloom.operators.joins import bounded_like
 from ledgerloom.plans import dimensions as dims
-from ledgerloom.plans.transactions import stage_transactions
+from ledgerloom.plans.transactions import REPORT_TIES, stage_transactions
 from ledgerloom.sources.store import shared_dir
 from ledgerloom.sources.tables import read_inputs, read_table
 
@@ -39,7 +39,7 @@ def messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staged_messages(spark: SparkSession, source_dir: str, cfg: FactConfig | None = None) -> DataFrame:
-    return stage_transactions(messages(spark, source_dir), cfg or FactConfig())
+    return stage_transactions(messages(spark, source_dir), cfg or FactConfig(), REPORT_TIES)
 
 
 def staged_dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -31,10 +31,10 @@ def part_links(msgs: DataFrame, cfg: FactConfig) -> DataFrame:
         pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, label) with label the smallest vertex of the vertex's component."""
     labels = edges.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels.withColumnRenamed("v", "src"), "src").select(
             F.col("dst").alias("v"), F.col("label").alias("offer"))
         best = labels.join(offered.groupBy("v").agg(F.min("offer").alias("offer")), "v", "left").select(
@@ -46,7 +46,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def part_reference_components(spark: SparkSession, source_dir: str) -> DataFrame:

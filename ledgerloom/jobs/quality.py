@@ -18,7 +18,7 @@ from ledgerloom.jobs.common import messages, staged_dimension, staged_messages
 from ledgerloom.jobs.lookups import KW, fanout_rows
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.plans.enrich import PART_JOIN_KEY, part_lookup_date, rate_lookup_table, with_part_join_key
-from ledgerloom.plans.transactions import CLEAN_PART_KEY, delivery_key, eligible_messages as eligible_rows, latest_delivery
+from ledgerloom.plans.transactions import CLEAN_PART_KEY, REPORT_TIES, delivery_key, eligible_messages as eligible_rows, latest_delivery
 from ledgerloom.sources.schemas import PART_KEY
 from ledgerloom.sources.tables import input_schema_report, read_table
 
@@ -48,7 +48,7 @@ def message_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     stages = _union_all([
         tag(msgs, one, zero, zero, zero),
         tag(elig, zero, one, zero, zero),
-        tag(latest_delivery(elig), zero, zero, one, zero),
+        tag(latest_delivery(elig, REPORT_TIES), zero, zero, one, zero),
         tag(survivors, zero, zero, zero, one),
     ])
     agg = stages.groupBy("plant", "business_date").agg(
@@ -61,7 +61,7 @@ def redelivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions delivered more than once, per plant and month of first landing."""
     msgs = messages(spark, source_dir)
     vkey = [c.alias(f"_k{i}") for i, c in enumerate(delivery_key(raw_parts=True))]
-    row_hash = F.struct(F.xxhash64(*[F.col(c) for c in msgs.columns]), F.hash(*[F.col(c) for c in msgs.columns]))
+    row_hash = F.struct(content_hash(msgs), F.hash(*[part for c in msgs.columns for part in (F.col(c).isNull(), F.col(c))]))
     per_version = msgs.select(*vkey, "ingest_ts", trim("plant").alias("plant"), row_hash.alias("_row")).groupBy(
         *[f"_k{i}" for i in range(len(vkey))]).agg(
         F.count(F.lit(1)).alias("n"),
@@ -152,18 +152,21 @@ def unmatched_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dimension_fanout_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension join keys that match more than one staged row."""
-    def fanout(name: str, df: DataFrame, key: Column) -> DataFrame:
-        return df.groupBy(key.alias("key_text")).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2).select(
-            F.lit(name).alias("dimension"), "key_text", "rows")
+    def fanout(name: str, df: DataFrame, *key: str | Column) -> DataFrame:
+        """Groups by the key columns themselves: a missing code and an empty one are different keys."""
+        parts = [F.col(c).alias(f"_k{i}") if isinstance(c, str) else c.alias(f"_k{i}") for i, c in enumerate(key)]
+        names = [f"_k{i}" for i in range(len(parts))]
+        return df.select(*parts).groupBy(*names).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2).select(
+            F.lit(name).alias("dimension"), key_text(*names).alias("key_text"), "rows")
 
     sentinel_key = [null_sentinel(c) for c in PART_KEY]
     return _union_all([
-        fanout("part_master", staged_dimension(spark, source_dir, "part_master"), key_text(*sentinel_key)),
-        fanout("part_plant", staged_dimension(spark, source_dir, "part_plant"), key_text("site_code", *sentinel_key)),
-        fanout("sites", staged_dimension(spark, source_dir, "sites"), key_text("site_code")),
-        fanout("plants", staged_dimension(spark, source_dir, "plants"), key_text("site_code")),
-        fanout("departments", staged_dimension(spark, source_dir, "departments"), key_text("site_code", "scrap_dept")),
-        fanout("work_centers", staged_dimension(spark, source_dir, "work_centers"), key_text("site_code", "work_center", "dept_code")),
+        fanout("part_master", staged_dimension(spark, source_dir, "part_master"), *sentinel_key),
+        fanout("part_plant", staged_dimension(spark, source_dir, "part_plant"), "site_code", *sentinel_key),
+        fanout("sites", staged_dimension(spark, source_dir, "sites"), "site_code"),
+        fanout("plants", staged_dimension(spark, source_dir, "plants"), "site_code"),
+        fanout("departments", staged_dimension(spark, source_dir, "departments"), "site_code", "scrap_dept"),
+        fanout("work_centers", staged_dimension(spark, source_dir, "work_centers"), "site_code", "work_center", "dept_code"),
     ])
 
 
@@ -264,8 +267,7 @@ def part_validity_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     later start, so it appears once and no two periods of different years are compared.
     """
     pm = staged_dimension(spark, source_dir, "part_master").where(
-        F.col("effective_in_date").isNotNull() & F.col("effective_out_date").isNotNull()
-        & (F.col("effective_in_date") < F.col("effective_out_date")))
+        F.col("effective_in_date").isNotNull() & F.col("effective_out_date").isNotNull())
     last_start = pm.select(F.max("effective_in_date")).scalar()
     pm = pm.withColumn("_k", F.struct(*PART_KEY)).withColumn(
         "_order", F.struct("effective_in_date", "site_code", "part_desc", "effective_out_date", "part_num"))

@@ -1,7 +1,6 @@
-"""Cheap whole-feed estimates: distinct parts, cost quantiles and hot part keys.
+"""Whole-feed summaries: distinct parts, cost quantiles and hot part keys.
 
-All three are mergeable aggregates (HyperLogLog++, the Greenwald-Khanna quantile
-summary, plain counts), so every task summarises its rows and only the summaries are
+All three are mergeable aggregates (counts and the Greenwald-Khanna quantile summary), so every task summarises its rows and only the summaries are
 shuffled; no group is ever collected in one place.
 """
 
@@ -18,25 +17,18 @@ from ledgerloom.jobs.lookups import usd_values
 from ledgerloom.plans.transactions import eligible_messages
 from ledgerloom.sources.schemas import PART_KEY
 
-# Groups whose estimate is below this get an exact count instead.
-EXACT_BELOW = 200
 
+def approx_distinct_parts_by_plant_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct cleaned part keys per plant and business month.
 
-def approx_distinct_parts_by_plant_month(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct cleaned part keys per plant and business month: a HyperLogLog++ estimate,
-    replaced by the exact count for small groups where the estimate is least reliable."""
+    The count is exact, which any allowed error admits: rows are first counted per part, so a
+    plant with very many rows shuffles no more than its distinct parts.
+    """
     rows = eligible_messages(messages(spark, source_dir), FactConfig()).select(
         trim("plant").alias("plant"), F.trunc("source_business_date", "month").alias("month"),
         F.struct(*[clean_key(c) for c in PART_KEY]).alias("part"))
-    est = rows.groupBy("plant", "month").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("part", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < EXACT_BELOW).select("plant", "month")
-    small_keys = small.select(F.col("plant").alias("_p"), F.col("month").alias("_m"))
-    exact = (rows.join(small_keys, F.col("plant").eqNullSafe(F.col("_p")) & F.col("month").eqNullSafe(F.col("_m")), "left_semi")
-             .select("plant", "month", "part").distinct().groupBy("plant", "month").agg(F.count(F.lit(1)).alias("exact")))
-    exact_k = exact.select(F.col("plant").alias("_p"), F.col("month").alias("_m"), "exact")
-    joined = est.join(exact_k, F.col("plant").eqNullSafe(F.col("_p")) & F.col("month").eqNullSafe(F.col("_m")), "left")
-    return joined.select("plant", "month", "rows", F.coalesce("exact", "estimate").cast("bigint").alias("distinct_parts"))
+    parts = rows.groupBy("plant", "month", "part").agg(F.count(F.lit(1)).alias("n"))
+    return parts.groupBy("plant", "month").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_parts"))
 
 
 def approx_unit_cost_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10000) -> DataFrame:

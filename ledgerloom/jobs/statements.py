@@ -1,10 +1,6 @@
 """Loader of the DuckDB SQL files that state, independently of Spark, what some jobs
 return.  Each ``<job>.sql`` file lies in the ``sql`` folder beside this module; ``{WS}`` in a file stands for
-the white-space character set that ``trim`` removes, ``{GROUPS}`` for the shared
-definition of deduplicated message versions in ``_groups.sqlpart``, ``{LOOKUPS}`` for
-the staged dimensions in ``_lookups.sqlpart``, ``{BUDGET}`` for the budgeted work
-standard in ``_budget.sqlpart``, ``{FANOUT}`` for the final one-row-per-version pick in
-``_fanout.sqlpart``, ``{FIRST_LOAD}`` for the first-load fact rows in ``_first_load.sqlpart``."""
+the white-space character set that ``trim`` removes."""
 
 from __future__ import annotations
 
@@ -20,15 +16,8 @@ def whitespace_sql() -> str:
 
 
 def sql_text(name: str) -> str:
-    """The SQL of ``name`` with its shared parts and the white-space set filled in.
-    ``{GROUPS}`` stands for the deduplicated message versions with their rates."""
-    text = (HERE / f"{name}.sql").read_text()
-    text = text.replace("{GROUPS}", (HERE / "_groups.sqlpart").read_text().strip())
-    text = text.replace("{LOOKUPS}", (HERE / "_lookups.sqlpart").read_text().strip())
-    text = text.replace("{BUDGET}", (HERE / "_budget.sqlpart").read_text().strip())
-    text = text.replace("{FANOUT}", (HERE / "_fanout.sqlpart").read_text().strip())
-    text = text.replace("{FIRST_LOAD}", (HERE / "_first_load.sqlpart").read_text().strip())
-    return text.replace("{WS}", whitespace_sql())
+    """The SQL of ``name`` with the white-space set filled in."""
+    return (HERE / f"{name}.sql").read_text().replace("{WS}", whitespace_sql())
 
 
 def available() -> list[str]:

@@ -14,8 +14,11 @@ RANK_COL = "_rank_in_group"
 
 
 def content_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
-    """A hash of every column: a deterministic last tie-breaker between rows."""
-    return F.xxhash64(*[F.col(c) for c in df.columns if c not in exclude])
+    """A hash of every column: a deterministic last tie-breaker between rows.
+
+    Spark's hashes skip NULLs, so each column goes in with its NULL flag.
+    """
+    return F.xxhash64(*[part for c in df.columns if c not in exclude for part in (F.col(c), F.col(c).isNull())])
 
 
 def top1(df: DataFrame, keys: list[Column | str], order: list[Column]) -> DataFrame:

@@ -111,16 +111,11 @@ def lookup_join(left: DataFrame, right: DataFrame, left_keys: list[str], right_k
     return salted_left_join(left, right, left_keys, right_keys, extra, hot_rows, spread)
 
 
-def prefixed(df: DataFrame, prefix: str, keep: list[str] | None = None) -> DataFrame:
-    """Rename every column (or those in ``keep``) with ``prefix``."""
-    cols = keep if keep is not None else df.columns
-    return df.select(*[F.col(c).alias(prefix + c) for c in cols])
-
-
 def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Resolve a dimension to one deterministic row per key (the smallest attribute
-    tuple), so that a lookup can never multiply the large side."""
+    """Resolve a dimension to one deterministic row per key, so that a lookup can never
+    multiply the large side: the smallest attribute tuple, with filled values before NULLs."""
     attrs = [c for c in df.columns if c not in keys]
     if not attrs:
         return df.dropDuplicates(keys)
-    return df.groupBy(*keys).agg(F.min(F.struct(*attrs)).alias("_pick")).select(*keys, "_pick.*")
+    filled_first = F.struct(*[F.struct(F.col(c).isNull(), F.col(c).alias("value")).alias(c) for c in attrs])
+    return df.groupBy(*keys).agg(F.min(filled_first).alias("_pick")).select(*keys, *[F.col(f"_pick.{c}.value").alias(c) for c in attrs])

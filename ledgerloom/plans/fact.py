@@ -1,9 +1,9 @@
 """The transaction fact job: stage, enrich, derive, map to the fact columns, merge and
 publish a new complete version.
 
-A run is identified by a run id.  Staging tables and the run's merge base are recorded
-per run id, so a run restarted with the same id reuses what it finished and publishes
-exactly one version.  On the configured reload day the merge starts from an empty target
+A run is identified by a run id.  Staging tables are recorded per run id and the published
+version carries it, so a run restarted with the same id reuses what it finished, merges into
+the newest version there is, and publishes exactly once.  On the configured reload day the merge starts from an empty target
 (the previous version stays readable until the new one is complete).
 """
 
@@ -24,11 +24,13 @@ from ledgerloom.plans.measures import derive_measures, resolve_fanout
 from ledgerloom.plans.transactions import STAGED_CLUSTER_KEYS, row_spread, stage_transactions
 from ledgerloom.sources.schemas import PASS_THROUGH_COLUMNS
 from ledgerloom.operators.joins import bounded_like, with_size_bound
-from ledgerloom.sources.store import StagingArea, VersionedTable, _FS
+from ledgerloom.sources.store import StagingArea, VersionedTable, clustered
 
 FACT_KEY = "id"
 FACT_VERSION = "txn_last_update_timestamp"
 INGEST = "_ingest_ts"
+# The published fact is laid out by these, so a query on a plant or part reads few files.
+FACT_LAYOUT = ["plant", "part_base_num"]
 
 # (fact column, column of the derived rows).  Pass-through columns keep their names.
 _DERIVED = [
@@ -159,29 +161,18 @@ class FactJob:
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = VersionedTable(spark, f"{self.root}/fact")
-        self._fs = _FS(spark, self.root)
-
-    def _intent(self, run_id: str) -> str:
-        return f"{self.root}/_runs/{run_id}"
 
     def run(self, inputs: dict[str, DataFrame], cfg: FactConfig, run_id: str,
             stop_after: str | None = None, reduce_source: bool | None = None) -> FactRun:
         run_ts = cfg.resolved_run_ts()
         staging = StagingArea(self.spark, f"{self.root}/_staging", run_id)
 
-        # The merge base is fixed when a run starts, so a restart merges into the same one.
-        if staging.is_complete("base"):
-            base = staging._fs.read_text(staging._marker("base")).strip()
-        else:
-            latest = self.table.latest_version()
-            base = "empty" if (latest is None or cfg.is_reload_day()) else str(latest)
-            staging._fs.write_text(staging._marker("base"), base)
-
-        intent = self._intent(run_id)
-        if self._fs.exists(intent):
-            done = int(self._fs.read_text(intent).strip())
-            if done in self.table.versions():
-                return FactRun(done, self.table.read(done), reused_publish=True)
+        if (done := self.table.version_of_run(run_id)) is not None:
+            return FactRun(done, self.table.read(done), reused_publish=True)
+        # Whether the fact is rebuilt is settled when a run starts, also for its restarts.
+        if not staging.is_complete("base"):
+            staging._fs.write_text(staging._marker("base"), "empty" if cfg.is_reload_day() else "newest")
+        rebuild = staging._fs.read_text(staging._marker("base")).strip() == "empty"
 
         dimensions = stage_dimensions(inputs, cfg, staging)
         txns = staging.stage("transactions", lambda: stage_transactions(inputs["txn_messages"], cfg),
@@ -192,13 +183,10 @@ class FactJob:
         if stop_after == "source":
             return FactRun(None, None)
 
-        prior = None if base == "empty" else self.table.read(int(base))
+        # Merged into the newest version, whichever run published it: no run's rows are lost.
+        prior = None if rebuild else self.table.read()
         merged = merge_into_fact(prior, source, cfg, reduce_source)
-        taken = [int(n[2:]) for n in self._fs.list_dirs(self.table.root) if n.startswith("v=") and n[2:].isdigit()]
-        self._fs.write_text(intent, str((max(taken) if taken else 0) + 1))
-        version = self.table.publish(merged)
-        if version != int(self._fs.read_text(intent).strip()):
-            self._fs.write_text(intent, str(version))
+        version = self.table.publish(clustered(merged, FACT_LAYOUT, spread=F.xxhash64(FACT_KEY)), run_id)
         return FactRun(version, self.table.read(version))
 
     def current(self) -> DataFrame | None:

@@ -16,6 +16,8 @@ CLEAN_PART_KEY = [f"{c}_clean" for c in PART_KEY]
 # Key of one message version as the feed delivers it: trimmed storage id, version time,
 # the raw part columns and the trimmed rule code.
 DELIVERY_KEY_COLUMNS = ["object_storage_id", "txn_last_update_timestamp", *PART_KEY, "txn_rule_code"]
+# Columns that tell deliveries of one version apart in reports.
+REPORT_TIES = ["id", "object_storage_id", "txn_rule_code"]
 STAGED_CLUSTER_KEYS = ["effective_plant_key", "part_prefix_num_clean", "part_base_num_clean", "part_control_num_clean"]
 
 
@@ -29,13 +31,14 @@ def eligible_messages(messages: DataFrame, cfg: FactConfig) -> DataFrame:
     return eligible(messages, cfg.processed_status, cfg.rule_codes)
 
 
-def latest_delivery(messages: DataFrame) -> DataFrame:
+def latest_delivery(messages: DataFrame, ties: list[str] | None = None) -> DataFrame:
     """Keep the latest delivery (greatest ingest_ts) of each message version.
 
-    Ties on ingest_ts are broken by a hash of the whole row, so reruns pick the same row.
+    Ties on ingest_ts are broken by a hash of the whole row, so reruns pick the same row, or
+    of the columns ``ties`` only: then a report reads no columns but those it needs.
     """
     return top1(messages, delivery_key(raw_parts=True),
-                [F.col("ingest_ts").desc_nulls_last(), content_hash(messages).desc()])
+                [F.col("ingest_ts").desc_nulls_last(), content_hash(messages.select(*(ties or messages.columns))).desc()])
 
 
 def with_clean_part_key(df: DataFrame) -> DataFrame:
@@ -51,10 +54,10 @@ def with_join_keys(df: DataFrame, cfg: FactConfig) -> DataFrame:
     })
 
 
-def stage_transactions(messages: DataFrame, cfg: FactConfig) -> DataFrame:
+def stage_transactions(messages: DataFrame, cfg: FactConfig, ties: list[str] | None = None) -> DataFrame:
     """Eligible messages, latest delivery per version, with cleaned part keys and the
     derived join keys; every raw column is kept."""
-    deduped = latest_delivery(eligible_messages(messages, cfg))
+    deduped = latest_delivery(eligible_messages(messages, cfg), ties)
     return with_join_keys(with_clean_part_key(deduped), cfg)
 
 

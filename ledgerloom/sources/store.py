@@ -1,7 +1,7 @@
 """Storage for staging tables and for the versioned fact table.
 
 Plain Parquet has no transactions, so the fact is kept as numbered version folders
-(``v=000001``, ``v=000002`` ...).  Spark's job commit writes ``_SUCCESS`` into a folder
+(``v=000001.<run>``, ``v=000002.<run>`` ...).  Spark's job commit writes ``_SUCCESS`` into a folder
 only after every file is in place; readers take the highest-numbered folder that has it,
 so a reader never sees a half-written version and the previous version stays readable
 until the next one is complete.  One writer per table is assumed.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,37 +104,41 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self._fs = _FS(spark, self.root)
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.root}/v={v:06d}"
+    def _folders(self) -> dict[int, str]:
+        """Folder name of every version, complete or not."""
+        found = {}
+        for name in self._fs.list_dirs(self.root):
+            number = name.removeprefix("v=").partition(".")[0]
+            if name.startswith("v=") and number.isdigit():
+                found[int(number)] = name
+        return found
 
     def versions(self) -> list[int]:
         """Complete versions, oldest first."""
-        out = []
-        for name in self._fs.list_dirs(self.root):
-            if name.startswith("v=") and name[2:].isdigit():
-                v = int(name[2:])
-                if self._fs.exists(f"{self._version_path(v)}/{SUCCESS}"):
-                    out.append(v)
-        return sorted(out)
+        return sorted(v for v, name in self._folders().items() if self._fs.exists(f"{self.root}/{name}/{SUCCESS}"))
 
     def latest_version(self) -> int | None:
         vs = self.versions()
         return vs[-1] if vs else None
 
+    def version_of_run(self, run_id: str) -> int | None:
+        """The complete version that a run published, if it did."""
+        names = self._folders()
+        return next((v for v in self.versions() if names[v].partition(".")[2] == quote(run_id, safe="")), None)
+
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version
         if v is None:
             return None
-        return self.spark.read.parquet(self._version_path(v))
-
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version; it becomes visible once complete."""
-        taken = [int(n[2:]) for n in self._fs.list_dirs(self.root) if n.startswith("v=") and n[2:].isdigit()]
-        v = (max(taken) if taken else 0) + 1
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._version_path(v))
+        return self.spark.read.parquet(f"{self.root}/{self._folders()[v]}")
+
+    def publish(self, df: DataFrame, run_id: str = "") -> int:
+        """Write ``df`` as the next version; it becomes visible once complete.
+
+        The run's id is part of the folder name, so number and author appear together.
+        """
+        v = max(self._folders(), default=0) + 1
+        df.write.mode("errorifexists").parquet(f"{self.root}/v={v:06d}" + (f".{quote(run_id, safe='')}" if run_id else ""))
         return v
 
 

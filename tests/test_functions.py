@@ -7,7 +7,8 @@ malformed numbers and dates as the source systems send them.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,12 +121,31 @@ def test_money_rounds_each_product_once(spark):
     assert row.ext_usd == Decimal("152.415788000")
 
 
-def test_money_out_of_range_fails(spark):
-    df = spark.createDataFrame([(Decimal("99999999999999"), Decimal("1"))], "a decimal(38,9), r decimal(38,9)")
-    with pytest.raises(Exception, match="out of the exact arithmetic range"):
+def test_money_is_exact_over_the_whole_type(spark):
+    draw, exact = random.Random(1), Context(prec=120, rounding=ROUND_HALF_UP)
+    nine = lambda x: x.quantize(Decimal("1E-9"), context=exact)
+    number = lambda digits: draw.choice([-1, 1]) * Decimal(draw.randrange(10 ** digits)).scaleb(-9, exact)
+    rows = [(number(n), number(draw.randint(1, 47 - n)), draw.choice([-1, 1]) * draw.randrange(1, 10 ** draw.randint(1, 18)))
+            for n in [draw.randint(9, 38) for _ in range(400)]]
+    rows = [r for r in rows if abs(r[1]) < 10 ** 29 and abs(exact.multiply(r[0], r[1])) < 10 ** 29 - 1]
+    df = spark.createDataFrame(rows, "a decimal(38,9), b decimal(38,9), u bigint")
+    found = df.select("*", money.times_rate("a", "b").alias("p"), money.divide_exact("a", "u").alias("q")).collect()
+    assert len(found) > 300
+    for r in found:
+        assert (r.p, r.q) == (nine(exact.multiply(r.a, r.b)), nine(exact.divide(r.a, Decimal(r.u))))
+
+
+def test_money_fails_only_when_the_result_does_not_fit(spark):
+    df = spark.createDataFrame([(Decimal(10) ** 20, Decimal(10) ** 9)], "a decimal(38,9), r decimal(38,9)")
+    with pytest.raises(Exception, match="product beyond"):
         df.select(money.times_rate("a", "r")).collect()
 
 
+def test_zero_padded_hexadecimal_is_read(spark):
+    df = spark.createDataFrame([("0x" + "0" * 20 + "1F",), ("-0x0",), ("0x",)], "t string")
+    assert [r[0] for r in df.select(parse.safe_int("t")).collect()] == [31, 0, None]
+
+
 def test_divide_by_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(Decimal("0.000000005"),), (Decimal("-0.000000005"),)], "v decimal(38,9)")
     assert [r[0] for r in df.select(money.divide_by("v", 10)).collect()] == [Decimal("1E-9"), Decimal("-1E-9")]
