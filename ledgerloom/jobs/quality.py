@@ -16,6 +16,7 @@ from ledgerloom.functions.parse import (
 from ledgerloom.functions.text import WHITESPACE, NUL, clean_key, key_text, null_sentinel, trim
 from ledgerloom.jobs.common import messages, staged_dimension, staged_messages
 from ledgerloom.jobs.lookups import KW, fanout_rows
+from ledgerloom.operators.dedup import content_hash
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.plans.enrich import PART_JOIN_KEY, part_lookup_date, rate_lookup_table, with_part_join_key
 from ledgerloom.plans.transactions import CLEAN_PART_KEY, REPORT_TIES, delivery_key, eligible_messages as eligible_rows, latest_delivery
