@@ -26,7 +26,7 @@ ORDER = 6           # bytes in the longest sequence
 POOLED = 2          # sequences up to this length are counted over both classes
 DISCOUNT = 0.75
 STRONGEST = 3       # words of a document that count by themselves
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 # Bytes that separate words (ASCII other than letters and digits) become spaces.
 _SEPARATORS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
