@@ -37,9 +37,9 @@ from ledgerloom.llm.scratch import stored
 LENGTH = 50                 # bytes of a repeated passage
 ANCHOR = 20                 # too long for most turns of phrase, short enough to need few anchors
 PRUNING = 5                 # bytes sent of ranks that only tell which positions can drop out
-BLOCK_BYTES = 4 << 20       # text that is ranked together
+BLOCK_BYTES = 2 << 20       # text that is ranked together
 SLICE_BITS = 17             # positions ranked at a time, so that the arrays stay in the processor's cache
-GROUP_BYTES = 16 << 20      # text whose ranks one group gathers, about
+GROUP_BYTES = 8 << 20      # text whose ranks one group gathers, about
 LAST = np.iinfo(np.int64).max  # stands for a NULL doc_id: no document is earlier for it
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
