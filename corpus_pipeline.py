@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import contaminated, find_benchmark_passages
 from ledgerloom.llm.packing import default_tokenizer, pack_documents
-from ledgerloom.llm.repeated_text import readable, remove_repeated_passages
+from ledgerloom.llm.repeated_text import remove_repeated_passages
 from ledgerloom.llm.scratch import stored
 from ledgerloom.llm.simhash import without_near_duplicates
 from ledgerloom.llm.toxicity import score_toxicity
@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages an earlier one has; those with nothing left go."""
-    cut = remove_repeated_passages(docs).where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
-    return cut.withColumn("text", readable("kept")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = remove_repeated_passages(docs, as_text=True).where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
+    return cut.withColumnRenamed("kept", "text").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -177,8 +177,7 @@ def _block_row(number: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"block": pa.array([number], pa.int64()), "rows": pa.array([out.getvalue().to_pybytes()], pa.binary())})
 
 
-_FOUND = StructType([StructField("kept", BinaryType()), StructField("n_bytes", LongType()), StructField("removed", ArrayType(
-    StructType([StructField("start", LongType()), StructField("end", LongType())])))])
+_SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
 _SENT = "part int, block long, ranks binary, facts binary"
 _ANSWER = "block long, part int, answer binary"
 
@@ -246,9 +245,10 @@ def _judge_strings(facts: np.ndarray, starts: np.ndarray, sizes: np.ndarray) ->
     return (np.repeat(np.minimum.reduceat(ids, starts), sizes) < ids).astype(np.uint8)
 
 
-def remove_repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES, as_text: bool = False) -> DataFrame:
     """``docs`` without ``text``, with ``kept`` (its UTF-8 bytes less the removed ones), ``n_bytes``
-    (before) and ``removed`` (spans of removed bytes).
+    (before) and ``removed`` (spans of removed bytes).  With ``as_text``, ``kept`` is a string, and
+    characters of which only a part was kept are left out.
 
     A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a document with
     a smaller doc_id.  Strings never cross documents and are judged on the input.  A NULL text
@@ -280,36 +280,32 @@ def remove_repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) ->
 
     asked = blocks.join(shared, "block", "left")
     earlier = stored(_answered(asked.mapInPandas(send_strings, _SENT), _judge_strings, 8), "strings")
-    schema = StructType([f for f in docs.schema if f.name != "text"] + list(_FOUND))
+    schema = StructType([f for f in docs.schema if f.name != "text"] + [
+        StructField("kept", StringType() if as_text else BinaryType()), StructField("n_bytes", LongType()), StructField("removed", _SPANS)])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 content, answers, known = (batch[c][i].as_py() for c in ("rows", "answers", "earlier"))
                 block, ranks, earliest = revived(content, answers)
-                yield from _without(block, block.removed(_read_answers(known, ranks, earliest, parts) > 0)).to_batches()
+                yield from _without(block, block.removed(_read_answers(known, ranks, earliest, parts) > 0), as_text).to_batches()
 
     return asked.join(earlier.withColumnRenamed("answers", "earlier"), "block", "left").mapInArrow(finish, schema)
 
 
-def _without(block: _Block, gone: np.ndarray) -> pa.Table:
+def _without(block: _Block, gone: np.ndarray, as_text: bool) -> pa.Table:
     kept, spans = [], []
     for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
         part = gone[a:b]
         kept.append(block.data[a:b][~part].tobytes() if part.any() else block.data[a:b].tobytes())
         edges = np.flatnonzero(np.diff(np.r_[False, part, False])).tolist() if part.any() else []
         spans.append([{"start": s, "end": e} for s, e in zip(edges[::2], edges[1::2])])
+    kept = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    return (block.rows.drop_columns(["_text", "_id"]).append_column("kept", pa.array(kept, pa.binary()))
+    return (block.rows.drop_columns(["_text", "_id"]).append_column("kept", kept)
             .append_column("n_bytes", pa.array(np.diff(block.offsets), pa.int64())).append_column("removed", pa.array(spans, kind)))
 
 
-@F.pandas_udf(StringType())
-def readable(kept: pd.Series) -> pd.Series:
-    """Text of kept bytes; characters of which only a part was kept are left out."""
-    return pd.Series([k.decode("utf-8", "ignore") for k in kept], dtype="object")
-
-
 def repeated_passages(spark, source_dir: str) -> DataFrame:
     """How much of every document repeats an earlier one, and what is left of it."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
