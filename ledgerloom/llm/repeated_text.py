@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from ledgerloom.llm.scratch import stored
+from ledgerloom.llm.scratch import release_memory, stored
 
 LENGTH = 50                 # bytes of a repeated passage
 ANCHOR = 20                 # too long for most turns of phrase, short enough to need few anchors
@@ -151,6 +151,7 @@ def _packed(docs: DataFrame, block_bytes: int) -> DataFrame:
     rows = docs.withColumns({"_text": F.coalesce("text", F.lit("")).cast("binary"), "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST)))}).drop("text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
             sizes = np.asarray(pa.compute.binary_length(batch["_text"]).to_numpy(zero_copy_only=False), np.int64)
@@ -219,6 +220,7 @@ def _read_answers(answers: list | None, ranks: np.ndarray, facts: np.ndarray, pa
 def _answered(letters: DataFrame, judge, width: int) -> DataFrame:
     """(block, answers): ``judge`` sees all ranks of a part with their facts, sorted by rank."""
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        release_memory()
         sizes = [len(r) // width for r in rows.ranks]
         ranks, facts = (_whole_numbers(b"".join(rows[c]), width) for c in ("ranks", "facts"))
         order = np.argsort(ranks)
@@ -264,6 +266,7 @@ def remove_repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES, as
         for part in rows:
             for number, content in zip(part.block, part["rows"]):
                 yield _letters(number, *_Block(content).anchors(), parts, PRUNING)
+                release_memory()
 
     shared = stored(_answered(blocks.mapInPandas(send_anchors, _SENT), _judge_anchors, PRUNING), "anchors")
 
@@ -275,8 +278,8 @@ def remove_repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES, as
     def send_strings(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in rows:
             for number, content, answers in zip(part.block, part["rows"], part.answers):
-                _, ranks, earliest = revived(content, answers)
-                yield _letters(number, ranks, earliest, parts, 8)
+                yield _letters(number, *revived(content, answers)[1:], parts, 8)
+                release_memory()
 
     asked = blocks.join(shared, "block", "left")
     earlier = stored(_answered(asked.mapInPandas(send_strings, _SENT), _judge_strings, 8), "strings")
@@ -289,6 +292,8 @@ def remove_repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES, as
                 content, answers, known = (batch[c][i].as_py() for c in ("rows", "answers", "earlier"))
                 block, ranks, earliest = revived(content, answers)
                 yield from _without(block, block.removed(_read_answers(known, ranks, earliest, parts) > 0), as_text).to_batches()
+                del block, ranks, earliest
+                release_memory()
 
     return asked.join(earlier.withColumnRenamed("answers", "earlier"), "block", "left").mapInArrow(finish, schema)
 

@@ -1,4 +1,4 @@
-"""Intermediate tables in the folder all executors share.
+"""Intermediate tables in the folder all executors share, and memory of Python workers.
 
 Multi-pass operators write what the next pass reads as Parquet below
 ``spark.checkpoint.dir``: it cuts the lineage, and a lost executor costs only its own tasks.
@@ -6,8 +6,10 @@ Multi-pass operators write what the next pass reads as Parquet below
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.sources.store import shared_dir
@@ -23,3 +25,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers live on from one stage to the next, and the C library keeps what large arrays have
+    left behind: without this, every worker stays as large as its largest task made it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
+    if trim:
+        trim(0)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.scratch import stored
+from ledgerloom.llm.scratch import release_memory, stored
 
 BITS = 64
 SEED = 42
@@ -154,6 +154,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
 
     def link(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Sorted rows; those that share mask and bits are neighbours, a group may span batches."""
+        release_memory()
         held = None
         for part in _with_end(parts):
             rows = part if held is None else (held if part is None else pd.concat([held, part], ignore_index=True))

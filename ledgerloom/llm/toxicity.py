@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.labelled import class_weights, held_out, logistic, logistic_fit, training_sample
+from ledgerloom.llm.scratch import release_memory
 
 ORDER = 6           # bytes in the longest sequence
 POOLED = 2          # sequences up to this length are counted over both classes
@@ -172,6 +173,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, r
                     x = model.features([t or "" for t in part.iloc[i:i + 500]])
                     found.append(logistic(x @ weights[:-1] + weights[-1]))
                 yield pd.Series(np.concatenate(found) if found else np.zeros(0))
+                release_memory()
 
         scored = docs.withColumn("toxicity", score("text"))
     return scored.withColumn("toxic", F.col("toxicity") >= threshold)
