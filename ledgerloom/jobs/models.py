@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ from ledgerloom.operators.joins import lookup_join
 
 CATEGORICAL = ["plant_f", "rule_f", "part_f", "currency_f"]
 NUMERIC = ["log_ep_usd", "log_qty", "negative_qty"]
+HASHED_FEATURES = 1 << 16  # the model keeps this size however many parts there are
 
 
 def correction_features(df: DataFrame) -> DataFrame:
@@ -53,12 +54,9 @@ def correction_features(df: DataFrame) -> DataFrame:
 def correction_model(train: DataFrame, reg_params: tuple[float, ...] = (0.01, 0.1, 1.0)):
     """Fit the pipeline, choosing the regularisation by held-out log loss on a
     validation share of the training rows."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="features")
+    hasher = FeatureHasher(inputCols=CATEGORICAL + NUMERIC, outputCol="features", numFeatures=HASHED_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, lr])
+    pipeline = Pipeline(stages=[hasher, lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")
     search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
