@@ -7,20 +7,24 @@ over both classes, so a word that neither has seen is judged by the parts they k
 rare one is not taken for proof.  A document is judged by its strongest words and by its
 mean, in a logistic regression fitted on rows the models have not counted.
 
-The models are fitted on a bounded sample (``rows_per_class``); their tables are broadcast.
+The models count every labelled row that is neither held out nor set aside for the regression,
+whose rows alone are bounded (``rows_per_class``).  Spark adds the counts up by sequence, and
+different sequences of six bytes become rare as text grows, so the models' tables are broadcast.
 Scoring reads every text whole, once, and shuffles nothing.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.labelled import class_weights, held_out, logistic, logistic_fit, training_sample
+from ledgerloom.llm.labelled import class_weights, held_out, learnable, logistic, logistic_fit, sample, with_text
 from ledgerloom.llm.scratch import release_memory
 
 ORDER = 6           # bytes in the longest sequence
@@ -28,6 +32,7 @@ POOLED = 2          # sequences up to this length are counted over both classes
 DISCOUNT = 0.75
 STRONGEST = 3       # words of a document that count by themselves
 CACHED_WORDS = 200_000
+BROADCAST_LABELS = 1_000_000  # labelled rows that are sent to every task; more are joined by a shuffle
 
 # Bytes that separate words (ASCII other than letters and digits) become spaces.
 _SEPARATORS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
@@ -60,21 +65,27 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarra
     return values[at] * (keys[at] == wanted)[:, None]
 
 
+def sequence_counts(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The longest sequences in the words, sorted, and their occurrences by class.
+
+    ``counts``: occurrences of each word by class (column 0 ordinary, 1 toxic).
+    """
+    codes, owner = _codes(words)
+    keys, index = np.unique(_last(codes, ORDER), return_inverse=True)
+    return keys, np.column_stack([np.bincount(index, counts[owner, c], len(keys)) for c in (0, 1)])
+
+
 class KneserNeyPair:
     """Tables of both models: per order the sequence counts, and per context its total and
     the number of different bytes seen after it, one column for each class."""
 
-    def __init__(self, words: list[bytes], counts: np.ndarray):
-        """``counts``: occurrences of each word by class (column 0 ordinary, 1 toxic)."""
-        codes, owner = _codes(words)
-        counts = counts[owner].astype(np.float64)
+    def __init__(self, keys: np.ndarray, table: np.ndarray):
+        """The longest sequences, sorted, and their occurrences by class (column 0 ordinary, 1 toxic)."""
         self.grams, self.contexts = {}, {}
         for n in range(ORDER, 0, -1):
-            keys, index = np.unique(_last(codes, n), return_inverse=True)
-            if n == ORDER:
-                table = np.column_stack([np.bincount(index, counts[:, c], len(keys)) for c in (0, 1)])
-            else:  # continuation counts: how many different bytes precede the sequence
+            if n < ORDER:  # continuation counts: how many different bytes precede the sequence
                 longer, seen = self.grams[n + 1]
+                keys = np.unique(_last(longer, n))
                 table = np.zeros((len(keys), 2))
                 np.add.at(table, np.searchsorted(keys, _last(longer, n)), seen > 0)
             if n <= POOLED:
@@ -118,37 +129,56 @@ class KneserNeyPair:
         return out
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> tuple[KneserNeyPair, np.ndarray] | None:
-    """The two models and the weights of the document features; None if a class has no rows.
+def _count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Occurrences by class of the longest sequences in a task's texts, added up as far as memory is to hold them."""
+    words = Counter(), Counter()
 
-    Even-numbered halves of the sample's ids (by hash) are counted, the others calibrate.
-    """
-    rows, share = training_sample(docs, labels, "toxic", rows_per_class)
-    rows = rows.withColumn("counted", F.xxhash64("doc_id", F.lit(1)) % 2 == 0)
+    def sums() -> pd.DataFrame:
+        every = list(words[0].keys() | words[1].keys())
+        keys, table = sequence_counts(every, np.array([[w[x] for w in words] for x in every], np.float64))
+        for w in words:
+            w.clear()
+        return pd.DataFrame({"sequence": keys.astype(np.int64), "ordinary": table[:, 0].astype(np.int64), "toxic": table[:, 1].astype(np.int64)})
+
+    for part in parts:
+        for y, text in zip(part.y, part.text):
+            words[y].update(words_of(text))
+            if len(words[0]) + len(words[1]) > CACHED_WORDS:
+                yield sums()
+    if words[0] or words[1]:
+        yield sums()
+    release_memory()
 
-    def split(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for y, text in zip(part.y, part.text):
-                words, n = np.unique(np.array(words_of(text) or [b""], object), return_counts=True)
-                yield pd.DataFrame({"word": words, "ordinary": n * (y == 0), "toxic": n * (y == 1)})
 
-    counted = (rows.where("counted").mapInPandas(split, "word binary, ordinary long, toxic long")
-               .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))).toPandas()
-    if not len(counted) or not counted.ordinary.any() or not counted.toxic.any():
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> tuple[Broadcast, np.ndarray] | None:
+    """The two models and the weights of the document features; None if a class has no rows.
+
+    Of a sample of ``rows_per_class`` rows of each class, half (by hash of the id) calibrate the
+    weights.  The models count all other rows that may be learnt from.
+    """
+    known = learnable(labels, "toxic")
+    share, rows = known.agg(F.avg("y"), F.count("y")).first()
+    aside = sample(known, rows_per_class).where(F.xxhash64("doc_id", F.lit(1)) % 2 != 0)
+    counted = with_text(docs, known.join(F.broadcast(aside.select("doc_id")), "doc_id", "left_anti"), rows <= BROADCAST_LABELS)
+    found = (counted.select("y", "text").mapInPandas(_count, "sequence long, ordinary long, toxic long")
+             .groupBy("sequence").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))).toArrow()
+    keys, *table = (found[c].to_numpy() for c in ("sequence", "ordinary", "toxic"))
+    if not all(t.any() for t in table):
         return None
-    model = KneserNeyPair([bytes(w) for w in counted.word], counted[["ordinary", "toxic"]].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    order = np.argsort(keys)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        KneserNeyPair(keys[order].astype(np.uint64), np.column_stack(table)[order].astype(np.float64)))
 
     def describe(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             x = shared.value.features(part.text)
             yield pd.DataFrame({"x": list(x), "y": part.y.astype("int32")})
 
-    held = rows.where("not counted").mapInPandas(describe, "x array<double>, y int").toPandas()
+    held = with_text(docs, aside, small=True).mapInPandas(describe, "x array<double>, y int").toPandas()
     if held.y.nunique() < 2:
         return None
     y = held.y.to_numpy()
-    return model, logistic_fit(np.stack(held.x), y, class_weights(y, share))
+    return shared, logistic_fit(np.stack(held.x), y, class_weights(y, float(share)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, rows_per_class: int = 3000) -> DataFrame:
@@ -162,11 +192,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, r
     if fitted is None:
         scored = docs.withColumn("toxicity", F.lit(0.0))
     else:
-        shared = docs.sparkSession.sparkContext.broadcast(fitted)
+        shared, weights = fitted
 
         @F.pandas_udf("double")
         def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            model, weights = shared.value
+            model = shared.value
             for part in parts:
                 found = []
                 for i in range(0, len(part), 500):  # words of a few documents at a time

@@ -35,6 +35,15 @@ def test_classifiers_are_right_on_held_out_rows(spark, score, column):
     assert score(docs.limit(0), labels).count() == 0
 
 
+def test_toxicity_counts_words_beyond_the_calibration_sample(spark):
+    draw = random.Random(5)
+    rare = ["".join(draw.choice("abdelmnorst") for _ in range(9)) for _ in range(60)]  # made up, from the letters of all other words
+    docs, labels, bad = labelled(spark, lambda d: " ".join([d.choice(rare)] * 2), rows=3000)
+    found = {r.doc_id: r.toxic for r in score_toxicity(docs, labels, rows_per_class=60).collect()}
+    held = [i for i in range(len(bad)) if bad[i] and zlib.crc32(str(i).encode()) % 5 == 0]
+    assert np.mean([found[i] for i in held]) > 0.95
+
+
 def test_nearest_neighbours(spark):
     draw = np.random.default_rng(2)
     vectors = [v.tolist() for v in draw.normal(size=(1500, 24)) * draw.choice([0.1, 1], (1500, 1))]
