@@ -6,8 +6,10 @@ evolve: crossover injects whole well-filled bins of one packing into another, dr
 that now hold a piece twice, and puts displaced pieces back by best fit.
 
 After each epoch full bins are final.  Bins with room left migrate whole to new, fewer islands,
-where they compete as one packing of the next population, until one island is left.  So
-all islands together waste about as little as a single one would, and no task ever holds more than an island.
+where they compete as one packing of the next population, until one island is left.  Where hardly
+any bin can be filled up, those too full for every waiting piece are final as well; if short pieces still
+keep nearly all open, only the emptier ones migrate, as those are what merging can save.  So
+all islands together waste about as little as a single one would, and no task ever holds more than about an island.
 """
 
 from __future__ import annotations
@@ -196,6 +198,25 @@ def evolve(lengths: list[int], capacity: int, migrated: list[list[int]], seed: i
     return best.bins
 
 
+def fullest_to_migrate(levels: list[tuple[int, int, int]], sequence: int) -> int:
+    """How full a bin may be to migrate; 0 if none has to.
+
+    ``levels``: for each number of tokens that bins hold, that number, their pieces and the shortest of these.
+    """
+    def left() -> int:
+        return sum(pieces for _, pieces, _ in levels)
+
+    before, levels = sum(pieces for _, pieces, _ in levels), sorted(x for x in levels if x[0] < sequence)
+    if left() > 0.9 * before:
+        while levels and sequence - levels[-1][0] < min(shortest for *_, shortest in levels):
+            levels.pop()
+    if left() > 0.9 * before:
+        # Two bins that are at most half full always fit together, so those go on in any case.
+        while levels and 2 * levels[-1][0] > sequence and 2 * left() > before:
+            levels.pop()
+    return levels[-1][0] if levels else 0
+
+
 def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, island: int = ISLAND) -> DataFrame:
     """``pieces`` (serial, length and any other columns) with ``sequence_id`` and ``offset``, the
     place of each piece in its sequence, without gaps."""
@@ -216,18 +237,22 @@ def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, island: int = ISLAN
 
     pieces = pieces.withColumns({"sequence_id": F.col("serial"), "offset": F.lit(0).cast("long"), "_filled": F.col("length")})
     done, waiting = [pieces.where(F.col("length") >= sequence)], pieces.where(F.col("length") < sequence)
-    left, before = waiting.count(), None
+    left = waiting.count()
+    islands = -(-left // island)
     while left:
-        islands = -(-left // island)
         # Sequences move as a whole: which island they meet on changes with the number of islands.
         packed = stored(waiting.withColumn("_island", F.pmod(F.xxhash64("sequence_id", F.lit(islands)), F.lit(islands)))
                         .groupBy("_island").applyInPandas(lambda rows: settle(rows.drop(columns="_island")), pieces.schema), "packed")
-        waiting = packed.where(F.col("_filled") < sequence)
-        before, left = left, waiting.count()
-        if islands == 1 or left > 0.9 * before:  # all met, or hardly any bin can be filled up
+        if islands == 1:
             done.append(packed)
             break
-        done.append(packed.where(F.col("_filled") == sequence))
+        levels = [tuple(r) for r in packed.groupBy("_filled").agg(F.count("length"), F.min("length")).collect()]
+        most = fullest_to_migrate(levels, sequence)
+        done.append(packed.where(F.col("_filled") > most))
+        waiting = packed.where(F.col("_filled") <= most)
+        before, left = left, sum(pieces for filled, pieces, _ in levels if filled <= most)
+        # Islands smaller than a sequence may fill none: they still have to become fewer.
+        islands = -(-left // island) if left <= 0.9 * before else islands // 2
     return reduce(DataFrame.unionByName, done).drop("_filled")
 
 

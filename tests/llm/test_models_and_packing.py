@@ -84,3 +84,11 @@ def test_packing_is_complete_gapless_and_tight(spark):
     assert (found.piece == 0).sum() == len(rows) and lengths.ngroups <= 1.02 * found.length.sum() / 64 + 1
     assert (found[found.piece > 0].length == 64).all()
     assert packing.pack_documents(docs.limit(0), packing.default_tokenizer()).count() == 0
+
+
+def test_sequences_that_cannot_be_filled_exactly_are_still_merged(spark):
+    for lengths in ([5] * 3000, [5] * 3000 + [1], [1] * 700):  # 12 pieces of 5 fit into 64, and 4 tokens stay free
+        pieces = spark.createDataFrame(list(enumerate(lengths)), "serial long, length long")
+        found = packing.pack_pieces(pieces, 64, island=100).toPandas()
+        assert len(found) == len(lengths) and found.groupby("sequence_id").length.sum().max() <= 64
+        assert found.sequence_id.nunique() == (250 if 5 in lengths else 11)
