@@ -7,8 +7,8 @@ anywhere and its mean response, and one logistic unit combines them into a proba
 A filter is a table of weights per position and symbol, so a convolution is a sum of table
 look-ups.
 
-The network is trained on a bounded sample (``rows_per_class`` documents, of long ones
-``PIECES`` evenly spread pieces) and broadcast, under a hundred kilobytes.  Scoring is one pass without a shuffle.
+The network is trained on the whole texts of a bounded sample (``rows_per_class`` documents), chunk by
+chunk as in scoring, and broadcast, under a hundred kilobytes.  Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -43,9 +43,6 @@ def _distances(data: np.ndarray) -> np.ndarray:
     return out
 
 
-PIECES, PIECE = 4, 1024  # a training text has at most PIECES * PIECE characters
-
-
 class ByteNetwork:
     """Parameters: filter tables for bytes and for distances, and the logistic unit."""
 
@@ -68,13 +65,17 @@ class ByteNetwork:
             out += self.of_byte[j].take(at[j:j + n], axis=0)
         return np.maximum(out, 0, out=out)
 
+    def responses(self, data: np.ndarray, distance: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Filter responses at every position of a text, by chunks, each with its first position."""
+        for i in range(0, len(data) - WIDTH + 1, CHUNK):
+            yield i, self.respond(data[i:i + CHUNK + WIDTH - 1], distance[i:i + CHUNK + WIDTH - 1])
+
     def score(self, text: str) -> float:
         """Probability of class 1 for a whole text; a text shorter than a filter is padded with spaces."""
         data = np.frombuffer(text.encode("utf-8", "replace").ljust(WIDTH), np.uint8)
         distance = _distances(data)
         most, total, n = np.zeros(FILTERS, np.float32), np.zeros(FILTERS), len(data) - WIDTH + 1
-        for i in range(0, n, CHUNK):
-            r = self.respond(data[i:i + CHUNK + WIDTH - 1], distance[i:i + CHUNK + WIDTH - 1])
+        for _, r in self.responses(data, distance):
             most = np.maximum(most, _strongest(r))
             total += np.ones(len(r), np.float32) @ r
         return float(logistic(np.concatenate([most, total / n]) @ self.combine + self.bias[0]))
@@ -103,17 +104,25 @@ def train_network(texts: list[str], y: np.ndarray, share: float, steps: int = 32
             grads = [np.zeros_like(p) for p in net.parameters()]
             for i in order[start:start + batch]:
                 data, distance = inputs[i]
-                r = net.respond(data, distance)
-                top, n = r.argmax(axis=0), len(r)
-                pooled = np.concatenate([r[top, range(FILTERS)], r.mean(axis=0)])
+                most, top = np.full(FILTERS, -1, np.float32), np.zeros(FILTERS, np.intp)
+                total, n = np.zeros(FILTERS), len(data) - WIDTH + 1
+                for first, r in net.responses(data, distance):
+                    at = r.argmax(axis=0)
+                    peak = r[at, range(FILTERS)]
+                    top = np.where(peak > most, first + at, top)
+                    most = np.maximum(most, peak)
+                    total += r.sum(axis=0)
+                pooled = np.concatenate([most, (total / n).astype(np.float32)])
                 slope = np.float32(weight[i] * (logistic(pooled @ net.combine + net.bias[0]) - y[i]) / batch)
                 grads[2] += slope * pooled
                 grads[3] += slope
-                back = (r > 0) * (slope * net.combine[FILTERS:] / n)
-                back[top, range(FILTERS)] += (pooled[:FILTERS] > 0) * slope * net.combine[:FILTERS]
-                for j in range(WIDTH):
-                    _add_rows(grads[0][j], data[j:j + n], back)
-                _add_rows(grads[1], distance[:n], back)
+                for first, r in [(first, r)] if n <= CHUNK else net.responses(data, distance):
+                    back = (r > 0) * (slope * net.combine[FILTERS:] / n)
+                    own = np.flatnonzero((top >= first) & (top < first + len(r)))
+                    back[top[own] - first, own] += ((most > 0) * slope * net.combine[:FILTERS])[own]
+                    for j in range(WIDTH):
+                        _add_rows(grads[0][j], data[first + j:first + j + len(r)], back)
+                    _add_rows(grads[1], distance[first:first + len(r)], back)
             step += 1
             for p, g, (m, v) in zip(net.parameters(), grads, moments):
                 m += 0.1 * (g - m)
@@ -133,10 +142,6 @@ def _add_rows(table: np.ndarray, index: np.ndarray, rows: np.ndarray) -> None:
 def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1000) -> ByteNetwork | None:
     """The network trained on the labelled sample; None if a class has no rows."""
     rows, share = training_sample(docs, labels, "quality", rows_per_class)
-    size = F.length("text")
-    pieces = F.concat(*[F.substring("text", (F.lit(i) * (size - PIECE) / (PIECES - 1)).cast("int") + 1, F.lit(PIECE))
-                        for i in range(PIECES)])
-    rows = rows.select("doc_id", "y", F.when(size <= PIECES * PIECE, F.col("text")).otherwise(pieces).alias("text"))
     sample = rows.toPandas().sort_values(["doc_id", "text"])
     if sample.y.nunique() < 2:
         return None

@@ -44,6 +44,20 @@ def test_toxicity_counts_words_beyond_the_calibration_sample(spark):
     assert np.mean([found[i] for i in held]) > 0.95
 
 
+def test_quality_learns_from_all_of_a_long_text(spark):
+    draw = random.Random(6)
+    texts, bad = [], [i % 2 for i in range(240)]
+    for b in bad:  # made-up texts; the bad ones have one odd word, in the middle of 6000 characters
+        words = ["".join(draw.choice("abdelmnorst") for _ in range(5)) for _ in range(1000)]
+        words[500] = "zyxxo" if b else words[500]
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(bad)), "doc_id long, quality int")
+    found = {r.doc_id: r.quality for r in score_quality(docs, labels).collect()}
+    held = [i for i in range(len(bad)) if zlib.crc32(str(i).encode()) % 5 == 0]
+    assert np.mean([(found[i] >= 0.5) == bad[i] for i in held]) > 0.95
+
+
 def test_nearest_neighbours(spark):
     draw = np.random.default_rng(2)
     vectors = [v.tolist() for v in draw.normal(size=(1500, 24)) * draw.choice([0.1, 1], (1500, 1))]
