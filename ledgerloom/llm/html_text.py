@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "iframe", "object", "audio", "video", "canvas", "svg"}
+_UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "iframe", "object", "audio", "video", "canvas"}
+_UNDRAWN = {"defs", "desc", "metadata", "symbol", "clippath", "mask", "marker", "pattern"}  # inside svg
 _RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 _SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}
 _BLOCK = _SPACED | {"address", "article", "aside", "body", "caption", "center", "dd", "details", "div", "dt", "fieldset", "figcaption",
@@ -39,6 +40,7 @@ _ENDS_PARAGRAPH = _BLOCK - {"tr", "option", "li", "dd", "dt", "caption", "body",
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])(?!\s*=\s*[\"']?until-found)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)|type\s*=\s*[\"']?hidden", re.I)
+_PLACED = re.compile(r"(?<![\w-])d?[xy]\s*=", re.I)
 _VALUES = re.compile(r"(?<![\w-])(?!style\b|type\b)[\w:-]+\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _DEEPEST = 40  # lists and tables nested deeper than this are laid out as plain blocks
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -83,9 +85,14 @@ def build_tree(source: str) -> Element:
             close(*_IMPLIED[tag])
         if tag in _ENDS_PARAGRAPH:
             close({"p"}, {"td", "th", "li", "table", "button"})
-        hidden = attributes and _HIDDEN.search(_VALUES.sub(" ", attributes))
-        element = Element(tag, tag not in _UNSEEN and not hidden)
-        stack[-1].children.append(element)
+        plain = _VALUES.sub(" ", attributes)
+        in_svg = tag == "svg" or opened["svg"] > 0
+        element = Element(tag, tag not in _UNSEEN and not (in_svg and tag in _UNDRAWN) and not _HIDDEN.search(plain))
+        # Labels of a drawing stand apart, each at its own place.
+        apart = [" "] * (in_svg and (tag == "text" or tag == "tspan" and bool(_PLACED.search(attributes))))
+        stack[-1].children += [*apart, element, *apart]
+        if in_svg and plain.endswith("/"):  # only there can an element end in its start tag
+            continue
         if tag in _RAW:
             end = re.compile(f"</{tag}(?=[\\s/>])[^>]*>|\\Z", re.I).search(source, at)
             element.children.append(source[at:end.start()] if tag != "textarea" else html.unescape(source[at:end.start()]))

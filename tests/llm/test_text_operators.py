@@ -51,6 +51,13 @@ def test_html_layout():
     assert render_html("<div>" * 5000 + "deep") == "deep"
 
 
+def test_labels_of_drawings_are_visible():
+    page = """<p>Sales <svg viewBox="0 0 9 9"><title>no</title><desc>no</desc><defs><text>no</text></defs><defs/><title/>
+    <rect style="display: none"/><path d="M0 0"/><text x="1">Jan</text><text x="5">Feb<tspan dy="1em">2025</tspan></text><text>H<tspan>2</tspan>O</text></svg>rose</p>
+    <svg/><desc>seen</desc>"""
+    assert render_html(page) == "Sales Jan Feb 2025 H2O rose\n\nseen"
+
+
 def test_url_rules_and_mined_verdicts(spark):
     urls = {"http://A.example.net/x?y#z": ("a.example.net", "/x", "net/", "block"), "https://example.net/en/1": ("example.net", "/en/1", "example.net/en/", "allow"),
             "http://m.example.com/de/": ("m.example.com", "/de/", "example.com/de/", "block"), "http://b.org/fr/a": ("b.org", "/fr/a", "org/fr/", "allow"),
