@@ -40,6 +40,21 @@ def test_part_families_match_union_find(spark, small_dir):
     assert got == expected
 
 
+def test_large_family_is_spread_over_tasks(spark):
+    edges = spark.createDataFrame([e for i in range(1, 2000) for e in ((0, i), (i, 0))] + [(5000, 5001), (5001, 5000)], "src long, dst long")
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in fixed}
+    try:
+        for k, v in fixed.items():
+            spark.conf.set(k, v)
+        labels = graph.connected_components(edges, broadcast_rows=0, hot_rows=50)
+        assert max(r["count"] for r in labels.groupBy(F.spark_partition_id()).count().collect()) < 1000
+        assert {(r.v, r.label) for r in labels.collect()} == {(i, 0) for i in range(2000)} | {(5000, 5000), (5001, 5000)}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_approx_distinct_parts_error_bound(spark, small_dir):
     got = {(r.plant, r.month): r.distinct_parts for r in sketches.approx_distinct_parts_by_plant_month(spark, small_dir).collect()}
     rows = messages(spark, small_dir)
