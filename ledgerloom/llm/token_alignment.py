@@ -68,30 +68,6 @@ class Aligned:
                        b";".join(g for g in (self.groups, other.groups) if g), pairs, counts, self.faithful and other.faithful)
 
 
-def align_tokens(first: list[int], second: list[int], first_sizes: list[int], second_sizes: list[int]) -> tuple[list[str], list[int]]:
-    """The groups of two token sequences over the same bytes, and the id pair of every link."""
-    groups, pairs = [], []
-    i = j = from_i = from_j = 0
-    end_i, end_j = first_sizes[0], second_sizes[0]
-    while True:
-        pairs.append(first[i] << SECOND | second[j])
-        closed = end_i == end_j
-        forward_i, forward_j = end_i <= end_j, end_j <= end_i
-        if forward_i:
-            i += 1
-        if forward_j:
-            j += 1
-        if closed:
-            groups.append(",".join(map(str, first[from_i:i])) + "|" + ",".join(map(str, second[from_j:j])))
-            from_i, from_j = i, j
-            if i == len(first):
-                return groups, pairs
-        if forward_i:
-            end_i += first_sizes[i]
-        if forward_j:
-            end_j += second_sizes[j]
-
-
 class Aligner:
     """Aligns texts by a byte-level BPE vocabulary (a rank file) and a sentencepiece model.
 
@@ -104,11 +80,22 @@ class Aligner:
         with open(first, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.first = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.first_sizes = {i: len(token) for token, i in ranks.items()}
+        self.first_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.first_sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.second = sentencepiece.SentencePieceProcessor(model_file=second)
         pieces = [(self.second.id_to_piece(i), self.second.is_byte(i)) for i in range(self.second.get_piece_size())]
         self.pieces = [bytes([int(p[3:5], 16)]) if is_byte else p.replace("▁", " ").encode() for p, is_byte in pieces]
-        self.known: dict[str, tuple] = {}
+        self.second_sizes = np.array([len(p) for p in self.pieces])
+        # An id as text with what follows it: another of its side, the other side, another group.
+        self.texts = [f"{i}{mark}" for n, marks in ((len(self.first_sizes), ",|"), (len(pieces), ",;")) for mark in marks for i in range(n)]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}  # of the words met so far
+        self.groups: list[str] = []
+        self.facts = np.zeros((0, 5), np.int64)  # tokens of both, groups, links, and whether a word's tokens hold other bytes
+        self.pairs = np.zeros(0, np.int64)       # of all words' links
+        self.starts = np.zeros(0, np.int64)
 
     @classmethod
     def at(cls, first: str, second: str) -> Aligner:
@@ -116,38 +103,65 @@ class Aligner:
             cls._open[first, second] = cls(first, second)
         return cls._open[first, second]
 
-    def _word(self, word: str, second: list[int]) -> tuple:
-        """Groups as text, numbers of tokens and groups, the links' id pairs, and whether the tokens hold the word's bytes."""
-        content = (" " + word).encode()
-        pieces = [self.pieces[i] for i in second]
-        if b"".join(pieces) != content:
-            return b"", 0, 0, 0, (), False
-        first = self.first.encode_ordinary(" " + word)
-        groups, pairs = align_tokens(first, second, [self.first_sizes[i] for i in first], [len(p) for p in pieces])
-        return ";".join(groups).encode(), len(first), len(second), len(groups), pairs, True
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, all at once: each ends a group, so they are like one long text."""
+        loose = [not w or w[0].isspace() or w[-1].isspace() for w in words]
+        words = [w for w, x in zip(words, loose) if not x] + (apart := [w for w, x in zip(words, loose) if x])
+        contents = [(" " + w).encode() for w in words]
+        second = self.second.encode(words, num_threads=1)
+        strange = np.zeros(len(words), np.int64)
+        if b"".join([self.pieces[i] for i in chain.from_iterable(second)]) != b"".join(contents):
+            strange[:] = [b"".join([self.pieces[i] for i in ids]) != c for ids, c in zip(second, contents)]
+            self._add([w for w, x in zip(words, strange) if x], [""] * int(strange.sum()), np.tile([0, 0, 0, 0, 1], (int(strange.sum()), 1)), self.pairs[:0])
+            return self._learn([w for w, x in zip(words, strange) if not x])
+        close = "".join([" " + w for w in words[:len(words) - len(apart)]])
+        a = np.array(list(chain(self.first.encode_ordinary(close), *(self.first.encode_ordinary(" " + w) for w in apart))), np.int64)
+        b = np.fromiter(chain.from_iterable(second), np.int64)
+        ends = np.cumsum([len(c) for c in contents])
+        a_ends, b_ends = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        # Links: the second tokens from the one at a first token's start to the one at its end.
+        from_b = np.searchsorted(b_ends, a_ends - self.first_sizes[a], "right")
+        many = np.searchsorted(b_ends, a_ends, "left") - from_b + 1
+        each = np.repeat(from_b - np.cumsum(many) + many, many) + np.arange(many.sum())
+        pairs = np.repeat(a, many) << SECOND | b[each]
+        # The groups as text: both sides' tokens, in the order of their groups.
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        a_text = a + len(self.first_sizes) * (common[a_group] == a_ends)
+        b_text = b + 2 * len(self.first_sizes) + len(self.pieces) * (common[b_group] == b_ends)
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        groups = "".join(map(self.texts.__getitem__, np.concatenate([a_text, b_text])[order].tolist())).split(";")
+        last = [np.searchsorted(x, ends) + 1 for x in (a_ends, b_ends, common)]
+        numbers = [np.diff(x, prepend=0) for x in last]
+        links = np.diff(np.concatenate([[0], np.cumsum(many)])[last[0]], prepend=0)
+        cuts = [0, *last[2].tolist()]
+        self._add(words, [";".join(groups[i:j]) for i, j in zip(cuts, cuts[1:])], np.column_stack([*numbers, links, strange]), pairs)
+
+    def _add(self, words: list[str], groups: list[str], facts: np.ndarray, pairs: np.ndarray) -> None:
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.groups += groups
+        self.facts, self.pairs = np.concatenate([self.facts, facts]), np.concatenate([self.pairs, pairs])
+        self.starts = np.cumsum(self.facts[:, 3]) - self.facts[:, 3]
 
     def align(self, texts: list[str]) -> list[Aligned]:
         """Each text's alignment; all of it is closed, as both tokenizers start and end with the text."""
         parts = [t.split(" ") for t in texts]
-        # White space next to a space belongs to it: such texts are split between words only.
-        parts = [_BETWEEN_WORDS.split(t) if any(not w or w[0].isspace() or w[-1].isspace() for w in p) else p for t, p in zip(texts, parts)]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = list(dict.fromkeys(chain.from_iterable(parts)))
-        new = [w for w in words if w not in self.known]
-        self.known.update((w, self._word(w, second)) for w, second in zip(new, self.second.encode(new, num_threads=1)))
-        groups, *numbers, pairs, faithful = zip(*map(self.known.__getitem__, words)) if words else ((),) * 6
-        firsts, seconds, n_groups, faithful = (np.array(x, np.int64) for x in (*numbers, faithful))
-        links = np.fromiter(map(len, pairs), np.int64, len(pairs))
-        starts, pairs = np.cumsum(links) - links, np.fromiter(chain.from_iterable(pairs), np.int64, int(links.sum()))
-        number, text_of = dict(zip(words, range(len(words)))), dict(zip(words, groups))
+        words = set().union(*parts)
+        if loose := {w for w in words if not w or w[0].isspace() or w[-1].isspace()}:
+            # White space next to a space belongs to it: such texts are split between words only.
+            parts = [p if loose.isdisjoint(p) else _BETWEEN_WORDS.split(t) for t, p in zip(texts, parts)]
+            words = set().union(*parts)
+        if len(self.number) > CACHED_WORDS:
+            self._forget()
+        if new := list(words - self.number.keys()):
+            self._learn(new)
         out = []
         for part in parts:
-            at = np.fromiter(map(number.__getitem__, part), np.int64, len(part))
-            many = links[at]
-            own, counts = np.unique(pairs[np.repeat(starts[at] - np.cumsum(many) + many, many) + np.arange(many.sum())], return_counts=True)
-            out.append(Aligned(int(firsts[at].sum()), int(seconds[at].sum()), int(n_groups[at].sum()),
-                               b";".join(map(text_of.__getitem__, part)), own, counts, bool(faithful[at].all())))
+            at = np.fromiter(map(self.number.__getitem__, part), np.int64, len(part))
+            first, second, groups, links, strange = self.facts[at].sum(axis=0).tolist()
+            many = self.facts[at, 3]
+            own, counts = np.unique(self.pairs[np.repeat(self.starts[at] - np.cumsum(many) + many, many) + np.arange(links)], return_counts=True)
+            out.append(Aligned(first, second, groups, ";".join(map(self.groups.__getitem__, at.tolist())).encode(), own, counts, not strange))
         return out
 
 
