@@ -6,7 +6,7 @@ one Aho-Corasick automaton, which reads each document once whatever the number o
 Hits are mapped back to words and to character offsets of the original text.
 
 The automaton is built on the driver and broadcast.  Test sets are kept by hand and do not
-grow with the corpus; one with more than ``windows_per_scan`` different windows is
+grow with the corpus; one whose windows have more than ``scan_characters`` characters is
 worked off in several scans, so the automaton's size has a bound and no window is left out.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 13
+SCAN_CHARACTERS = 5_000_000     # of the windows in one automaton, which takes about 40 bytes for each; more windows take another scan
 
 # Word bytes stay (A-Z as a-z), all others become spaces.  Same length, so offsets hold.
 _NORMAL = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
@@ -63,7 +64,7 @@ def _merged(first: np.ndarray, last: np.ndarray) -> list[tuple[int, int]]:
     return [(a, b) for a, b in runs]
 
 
-def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, windows_per_scan: int = 2_000_000) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, scan_characters: int = SCAN_CHARACTERS) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` (words inside any occurring window), ``hit_items``
     (sorted ids of the items whose windows occur) and ``hit_spans`` (character offsets of the
     hit passages in the original text).
@@ -83,10 +84,12 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
     new = ["n_words", "n_hit", "hit_items", "hit_spans"]
     found = docs.drop(*new).withColumn("_hits", F.array().cast(HITS))
     block: dict[str, list[str]] = {}
+    size = 0
     for row in listed.toLocalIterator():
         block[row.window] = list(row["items"])
-        if len(block) == windows_per_scan:
-            found, block = _scanned(found, block), {}
+        size += len(row.window)
+        if size >= scan_characters:
+            found, block, size = _scanned(found, block), {}, 0
     if block:
         found = _scanned(found, block)
 

@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.scratch import stored
+from ledgerloom.llm.scratch import release_memory, stored
 
 SEQUENCE = 1024         # tokens
 END_OF_DOCUMENT = 2
@@ -53,8 +53,6 @@ class WordEncoder:
     word (with the space before it) and the ids of words met before are looked up.
     """
 
-    _open: dict[str, WordEncoder] = {}  # one for each Python worker and file
-
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -64,12 +62,6 @@ class WordEncoder:
         self.sizes[-1] = len(SPECIAL)
         self.known: dict[str, bytes] = {}
 
-    @classmethod
-    def at(cls, path: str) -> WordEncoder:
-        if path not in cls._open:
-            cls._open[path] = cls(path)
-        return cls._open[path]
-
     def _encode(self, text: str) -> bytes:
         ids = self.encoding.encode(text, allowed_special="all") if SPECIAL in text else self.encoding.encode_ordinary(text)
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -108,7 +100,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE,
     close = np.array([end], "<u4").tobytes()
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, serial = WordEncoder.at(tokenizer), TaskContext.get().partitionId() << 36
+        # Python workers live on from one stage to the next: the words met must not, or later stages lack that memory.
+        encoder, serial = WordEncoder(tokenizer), TaskContext.get().partitionId() << 36
         for part in parts:
             for i in range(0, len(part), 200):
                 rows = []
@@ -123,6 +116,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE,
                         serial += 1
                 frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "serial", *["ids"] * ids])
                 yield frame.astype({"doc_id": "Int64"})
+        del encoder
+        release_memory()
 
     return docs.select("doc_id", "text").mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, serial long" + ", ids binary" * ids)

@@ -38,10 +38,11 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.packing import SPLIT
 from ledgerloom.llm.scratch import release_memory, stored
 
-BLOCK_BYTES = 4 << 20       # text of the documents in a block, about
+BLOCK_BYTES = 2 << 20       # text of the documents in a block, about
 RANGE_BYTES = 64 << 10      # longer texts are aligned in ranges of this many bytes
 FAN_IN = 8                  # fragments that one step of the reduction composes
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
+LEARNT_WORDS = 20_000       # words that are aligned at a time
 SECOND = 32                 # bits for the second tokenizer's id in a pair
 
 _ARROW = pa.schema({"block": pa.int64(), "pairs": pa.list_(pa.int64()), "counts": pa.list_(pa.int64()), "docs": pa.binary()})
@@ -153,8 +154,9 @@ class Aligner:
             words = set().union(*parts)
         if len(self.number) > CACHED_WORDS:
             self._forget()
-        if new := list(words - self.number.keys()):
-            self._learn(new)
+        new = list(words - self.number.keys())
+        for i in range(0, len(new), LEARNT_WORDS):
+            self._learn(new[i:i + LEARNT_WORDS])
         out = []
         for part in parts:
             at = np.fromiter(map(self.number.__getitem__, part), np.int64, len(part))
@@ -237,6 +239,8 @@ def _short(docs: DataFrame, files: tuple[str, str], with_groups: bool) -> DataFr
                     number += 1
                     del found, every
                     release_memory()
+        aligner._forget()
+        release_memory()
 
     return docs.mapInArrow(align, _BLOCK)
 
@@ -263,21 +267,22 @@ def _long(docs: DataFrame, files: tuple[str, str], with_groups: bool, range_byte
         for part in parts:
             yield part.assign(content=[pickle.dumps(Fragment.of(c, Aligner.at(*files))) for c in part.content])
 
+    def composed(rows: pd.DataFrame) -> Fragment:
+        return reduce(lambda a, b: a.compose(b, Aligner.at(*files)), map(pickle.loads, rows.sort_values("place").content))
+
     def compose(rows: pd.DataFrame) -> pd.DataFrame:
-        aligner, rows = Aligner.at(*files), rows.sort_values("place")
-        whole = reduce(lambda a, b: a.compose(b, aligner), map(pickle.loads, rows.content))
-        return rows.head(1).assign(place=rows.place // FAN_IN, content=[pickle.dumps(whole)])
+        return rows.head(1).assign(place=rows.place // FAN_IN, content=[pickle.dumps(composed(rows))])
 
-    def finish(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for key, doc_id, content in zip(part.key, part.doc_id.astype(object), part.content):
-                yield _block(~key, [None if pd.isna(doc_id) else int(doc_id)], [pickle.loads(content).whole(Aligner.at(*files))], with_groups)
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        doc_id = rows.doc_id.astype(object).iloc[0]
+        whole = composed(rows).whole(Aligner.at(*files))
+        return _block(~int(rows.key.iloc[0]), [None if pd.isna(doc_id) else int(doc_id)], [whole], with_groups)
 
     found = ranges.repartition(-(-number // 16), "key", "place").mapInPandas(fragments, schema)
-    while last:
+    while last >= FAN_IN:
         found = found.groupBy("key", F.expr(f"place div {FAN_IN}")).applyInPandas(lambda _, rows: compose(rows), schema)
         last //= FAN_IN
-    return found.mapInPandas(finish, _BLOCK)
+    return found.groupBy("key").applyInPandas(finish, _BLOCK)
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:

@@ -81,9 +81,9 @@ def test_words_encoded_one_by_one_are_the_tokenizers_ids():
     vocabulary = packing.default_tokenizer()
     whole = Tokenizer.from_file(vocabulary.replace(".tiktoken", ".json"))
     texts = ["", "  ", "a  b", " a b ", "x\n y\t z  \n\n q", "trail ", "it's  we'll  ok 12 3", "<|endoftext|> a <|endoftext|>b\n", "a \x1c b", "é  　 ü\xa0 x", "Plain words, here."]
-    found = packing.WordEncoder.at(vocabulary).encode(texts)
+    found = packing.WordEncoder(vocabulary).encode(texts)
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
-    assert isinstance(packing.WordEncoder.at(vocabulary).encoding, tiktoken.Encoding)
+    assert isinstance(packing.WordEncoder(vocabulary).encoding, tiktoken.Encoding)
 
 
 def test_packing_is_complete_gapless_and_tight(spark):

@@ -22,7 +22,7 @@ def test_benchmark_passages_match_a_word_by_word_search(spark):
     texts = [None, "", "a SHORT, item! b short", f"before {long.upper()} after", "w1 w2 " + " ".join(f"w{i}" for i in range(3, 16)),
              "x é é é", "No id -- here", "unrelated " * 50 + "short item", "shortitem short"]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, n_hit string")
-    found = {r.doc_id: r for r in find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"), windows_per_scan=3)
+    found = {r.doc_id: r for r in find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"), scan_characters=100)
              .withColumn("bad", contaminated()).collect()}
     for i, text in enumerate(texts):
         words, hit, occurring = plain_words(text), set(), set()
