@@ -8,6 +8,8 @@ exact before it is rounded, half away from zero, to nine places.  They work over
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,15 +54,27 @@ def _product(a: Column, b: Column) -> Column:
     return _assembled((a < 0) != (b < 0), whole, nanos.cast("decimal(20,0)"))
 
 
+def _apart(then: Callable[..., Column], *values: Column) -> Column:
+    """``then(*values)``, evaluated by a function that generated code only calls.
+
+    The long forms are for rare large values.  In line they would make the code of every plan with money too
+    large to compile.
+    """
+    given = F.struct(*[v.alias(f"v{i}") for i, v in enumerate(values)])
+    return F.transform(F.array(given), lambda g: then(*[g.getField(f"v{i}") for i in range(len(values))]))[0]
+
+
+def _long_product(a: Column, b: Column) -> Column:
+    message = F.concat(F.lit("product beyond decimal(38,9): "), a.cast("string"), F.lit(" x "), b.cast("string"))
+    return F.when(a.isNotNull() & b.isNotNull(), F.coalesce(_product(a, b), F.raise_error(message).cast(MONEY)))
+
+
 def times_rate(amount: str | Column, rate: str | Column) -> Column:
     """amount x rate, exact, rounded half away from zero to 9 places; NULL if either is NULL."""
     a, r = col_(amount).cast(MONEY), col_(rate).cast(MONEY)
     # Nearly all values are small enough for one multiplication; it gives the same digits.
-    small = (F.abs(a) < _int(10 ** 13)) & (F.abs(r) < _int(10 ** 6))
     direct = (a.try_cast("decimal(22,9)") * r.try_cast("decimal(15,9)")).cast(MONEY)
-    product = _product(a, r)
-    message = F.concat(F.lit("product beyond decimal(38,9): "), a.cast("string"), F.lit(" x "), r.cast("string"))
-    return F.when(small, direct).when(a.isNotNull() & r.isNotNull(), F.coalesce(product, F.raise_error(message).cast(MONEY)))
+    return F.coalesce(direct, _apart(_long_product, a, r))
 
 
 def times_quantity(value: str | Column, qty: str | Column) -> Column:
@@ -68,12 +82,16 @@ def times_quantity(value: str | Column, qty: str | Column) -> Column:
     return times_rate(value, qty)
 
 
-def divide_exact(value: str | Column, units: str | Column) -> Column:
-    """value / integer units (a bigint) rounded half away from zero to 9 places; NULL when units is 0.
+def minus(value: str | Column, other: str | Column) -> Column:
+    """value - other, exact; Spark alone would drop the ninth place.  Values of more than 28 digits before the point fail the run."""
+    a, b = col_(value).cast(MONEY), col_(other).cast(MONEY)
+    direct = (a.try_cast("decimal(37,9)") - b.try_cast("decimal(37,9)")).cast(MONEY)
+    message = F.concat(F.lit("difference beyond decimal(38,9): "), a.cast("string"), F.lit(" - "), b.cast("string"))
+    return F.when(a.isNotNull() & b.isNotNull(), F.coalesce(direct, F.raise_error(message).cast(MONEY)))
 
-    Long division, nine digits at a time.
-    """
-    v, u = col_(value).cast(MONEY), col_(units).cast("decimal(19,0)")
+
+def _long_quotient(v: Column, u: Column) -> Column:
+    """Long division, nine digits at a time."""
     by, left, quotients = F.when(u != 0, F.abs(u)), _int(0), []
     for piece in _pieces(v):
         there = (left * _int(GROUP) + piece).cast("decimal(30,0)")
@@ -83,6 +101,14 @@ def divide_exact(value: str | Column, units: str | Column) -> Column:
     return _assembled((v < 0) != (u < 0), (high * _int(GROUP) + low).cast("decimal(30,0)"), nanos + F.when(left * 2 >= by, 1).otherwise(0))
 
 
+def divide_exact(value: str | Column, units: str | Column) -> Column:
+    """value / integer units (a bigint) rounded half away from zero to 9 places; NULL when units is 0."""
+    v, u = col_(value).cast(MONEY), col_(units).cast("decimal(19,0)")
+    # Rounded to 19 places first: with units of up to nine digits no quotient is so close to a half that this matters.
+    direct = F.try_divide(v.try_cast("decimal(22,9)"), u.try_cast("decimal(9,0)")).cast(MONEY)
+    return F.coalesce(direct, _apart(_long_quotient, v, u))
+
+
 def divide_by(value: str | Column, divisor: int) -> Column:
     """value / divisor rounded half away from zero to 9 places."""
     return divide_exact(value, F.lit(divisor))

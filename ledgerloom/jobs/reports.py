@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import FactConfig, ROLE_AMOUNT_COLUMNS
-from ledgerloom.functions.money import MONEY, divide_by, divide_exact, times_quantity
+from ledgerloom.functions.money import MONEY, divide_by, divide_exact, minus, times_quantity
 from ledgerloom.functions.parse import safe_decimal, safe_int, strict_decimal
 from ledgerloom.functions.rules import rule_in, signed_quantity
 from ledgerloom.functions.text import compose_part_number, trim
@@ -73,7 +73,7 @@ def work_standard_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     agg = per_group.groupBy("effective_plant_key", "effective_dept_key", MONTH).agg(
         F.count(F.lit(1)).alias("n"), F.sum("final").cast(MONEY).alias("budget_sum"),
         F.sum("current").cast(MONEY).alias("current_sum"))
-    return agg.withColumn("variance", (F.col("budget_sum") - F.col("current_sum")).cast(MONEY))
+    return agg.withColumn("variance", minus("budget_sum", "current_sum"))
 
 
 def scrap_and_adjustments(spark: SparkSession, source_dir: str) -> DataFrame:

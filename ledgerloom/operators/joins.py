@@ -21,6 +21,7 @@ SALTS = "_salts"
 
 # Largest stored (compressed Parquet) size of a dimension that is broadcast.
 BROADCAST_BYTES = 32 * 1024 * 1024
+VALUE_BYTES = 16        # taken for each value of a table whose stored size is not known
 
 
 def with_size_bound(df: DataFrame, stored_bytes: int | None) -> DataFrame:
@@ -44,11 +45,12 @@ def bounded_like(derived: DataFrame, *sources: DataFrame) -> DataFrame:
 
 def fits_broadcast(df: DataFrame, rows: int, stored_bytes: int = BROADCAST_BYTES) -> bool:
     """True when ``df`` is proven small: its recorded stored size is within
-    ``stored_bytes``, or (without a record) a bounded count finds at most ``rows`` rows,
-    reading no more than rows + 1."""
+    ``stored_bytes``, or (without a record) a bounded count finds at most ``rows`` rows, and
+    no more than fit into ``stored_bytes`` by their number of columns.  It reads no more than one row beyond that."""
     recorded = size_bound(df)
     if recorded is not None:
         return recorded <= stored_bytes
+    rows = min(rows, stored_bytes // (VALUE_BYTES * max(1, len(df.columns))))
     return df.limit(rows + 1).count() <= rows
 
 

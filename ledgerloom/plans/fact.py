@@ -140,7 +140,7 @@ def merge_into_fact(prior: DataFrame | None, source: DataFrame, cfg: FactConfig,
     reduce_source = prior is not None if reduce_source is None else reduce_source
     if not reduce_source:
         return source.drop(INGEST)
-    reduced = latest_per_key(source, FACT_KEY, FACT_VERSION, [INGEST]).drop(INGEST)
+    reduced = bounded_like(latest_per_key(source, FACT_KEY, FACT_VERSION, [INGEST]).drop(INGEST), source)
     if prior is None:
         return reduced
     return upsert_newer(prior, reduced, FACT_KEY, FACT_VERSION,
@@ -180,6 +180,7 @@ class FactJob:
         if stop_after == "staging":
             return FactRun(None, None)
         source = staging.stage("fact_source", lambda: fact_source_rows(txns, dimensions, cfg, run_ts))
+        source = with_size_bound(source, staging.size_bytes("fact_source"))
         if stop_after == "source":
             return FactRun(None, None)
 
