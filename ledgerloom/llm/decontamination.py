@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,15 +91,15 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
         size += len(row.window)
         if size >= scan_characters:
             found, block, size = _scanned(found, block), {}, 0
-    if block:
-        found = _scanned(found, block)
+    # The last automaton is searched where the hits are added up: one Python step, so one worker for each task.
+    last = _automaton(docs, block)
 
     @F.pandas_udf("n_words long, n_hit long, hit_items array<string>, hit_spans array<struct<start:int,end:int>>")
     def summary(texts: pd.Series, hits: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, hits):
+        for text, before in zip(texts, hits):
             n_words, spans, runs = len(_words(text)), [], []
-            if len(found):
+            if found := [*before, *_occurrences(last, text)]:
                 runs = _merged(np.array([h["first"] for h in found]), np.array([h["last"] for h in found]))
                 start, end = _word_offsets(text)
                 spans = [{"start": int(start[a]), "end": int(end[b])} for a, b in runs]
@@ -108,27 +109,35 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
     return found.withColumn("_found", summary("text", "_hits")).select(*[c for c in found.columns if c != "_hits"], "_found.*")
 
 
-def _scanned(docs: DataFrame, windows: dict[str, list[str]]) -> DataFrame:
-    """Add to ``_hits`` the occurrences of these windows."""
+def _automaton(docs: DataFrame, windows: dict[str, list[str]]) -> Broadcast | None:
+    """One automaton over these windows, sent to all executors; None if there are none."""
     automaton = ahocorasick.Automaton()
     for w, items in windows.items():
         automaton.add_word(w, (len(w), w.count(" ") - 1, items))
     automaton.make_automaton()
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    return docs.sparkSession.sparkContext.broadcast(automaton) if windows else None
+
+
+def _occurrences(automaton: Broadcast | None, text: str | None) -> list[dict]:
+    """Word ranges of the windows that occur in a text, one for each of their items."""
+    if automaton is None:
+        return []
+    normal, hits, ends = _spaced(_words(text)), [], None
+    for end, (_, size, items) in automaton.value.iter(normal):
+        if ends is None:
+            ends = np.cumsum(np.frombuffer(normal.encode("latin-1"), np.uint8) == 0x20)
+        last = int(ends[end]) - 2
+        hits += [{"first": last - size + 1, "last": last, "item": i} for i in items or [None]]
+    return hits
+
+
+def _scanned(docs: DataFrame, windows: dict[str, list[str]]) -> DataFrame:
+    """Add to ``_hits`` the occurrences of these windows."""
+    automaton = _automaton(docs, windows)
 
     @F.pandas_udf(HITS)
     def scan(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            normal = _spaced(_words(text))
-            hits, ends = [], None
-            for end, (_, size, items) in shared.value.iter(normal):
-                if ends is None:
-                    ends = np.cumsum(np.frombuffer(normal.encode("latin-1"), np.uint8) == 0x20)
-                last = int(ends[end]) - 2
-                hits += [{"first": last - size + 1, "last": last, "item": i} for i in items or [None]]
-            out.append(hits)
-        return pd.Series(out)
+        return pd.Series([_occurrences(automaton, text) for text in texts])
 
     return docs.withColumn("_hits", F.concat("_hits", scan("text")))
 
