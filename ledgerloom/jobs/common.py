@@ -6,8 +6,10 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.config import FactConfig
+from ledgerloom.functions.parse import ntz_literal
 from ledgerloom.operators.joins import bounded_like
 from ledgerloom.plans import dimensions as dims
 from ledgerloom.plans.transactions import REPORT_TIES, stage_transactions
@@ -52,3 +54,9 @@ def staged_dimension(spark: SparkSession, source_dir: str, name: str) -> DataFra
     if name == "fx_rates":
         return bounded_like(dims.stage_fx_rates(src, cfg.open_interval_end), src)
     return bounded_like(getattr(dims, f"stage_{name}")(src), src)
+
+
+def landed_early(ins: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The inputs with only those messages that landed before the cutoff."""
+    early = ins["txn_messages"].where(F.col("ingest_ts") < ntz_literal(EARLIER_RUN_CUTOFF))
+    return {**ins, "txn_messages": early}

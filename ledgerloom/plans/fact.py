@@ -21,10 +21,12 @@ from ledgerloom.operators.merge import latest_per_key, upsert_newer
 from ledgerloom.plans import dimensions as dims
 from ledgerloom.plans.enrich import enrich_transactions
 from ledgerloom.plans.measures import derive_measures, resolve_fanout
+from ledgerloom.plans.run_report import REPORT_SCHEMA, merge_counts, message_counts
 from ledgerloom.plans.transactions import STAGED_CLUSTER_KEYS, row_spread, stage_transactions
-from ledgerloom.sources.schemas import PASS_THROUGH_COLUMNS
+from ledgerloom.sources.schemas import PASS_THROUGH_COLUMNS, fact_input_columns
 from ledgerloom.operators.joins import bounded_like, with_size_bound
-from ledgerloom.sources.store import StagingArea, VersionedTable, clustered
+from ledgerloom.sources.store import StagingArea, VersionedTable, clustered, show_as_table
+from ledgerloom.sources.tables import SchemaError, check_schema
 
 FACT_KEY = "id"
 FACT_VERSION = "txn_last_update_timestamp"
@@ -155,40 +157,85 @@ class FactRun:
 
 
 class FactJob:
-    """The fact job over a storage root holding the fact versions and run staging."""
+    """The fact job over a storage root holding the fact versions and run staging.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``table_name``, that catalog table (it must exist, with the fact's columns) always shows
+    the newest version.  Rows it holds before the first run are merged into like an earlier version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table_name: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = VersionedTable(spark, f"{self.root}/fact")
+        self.table_name = table_name
 
     def run(self, inputs: dict[str, DataFrame], cfg: FactConfig, run_id: str,
-            stop_after: str | None = None, reduce_source: bool | None = None) -> FactRun:
-        run_ts = cfg.resolved_run_ts()
+            stop_after: str | None = None, reduce_source: bool | None = None, report: bool = False) -> FactRun:
+        """Build and publish the fact of one run.  With ``report``, what the run read, kept and
+        changed is counted and stored with the version (see ``reports``)."""
         staging = StagingArea(self.spark, f"{self.root}/_staging", run_id)
-
-        if (done := self.table.version_of_run(run_id)) is not None:
-            return FactRun(done, self.table.read(done), reused_publish=True)
+        done = self.table.version_of_run(run_id)
+        reused = done is not None
+        if not reused:
+            done = self._publish(inputs, cfg, run_id, staging, stop_after, reduce_source)
+            if done is None:
+                return FactRun(None, None)
+        if self.table_name and done == self.table.latest_version():
+            show_as_table(self.spark, self.table_name, self.table.location(done))
+        if report and done not in self.table.notes():
+            self._report(done, inputs, cfg, run_id, staging, reduce_source)
+        return FactRun(done, self.table.read(done), reused_publish=reused)
+
+    def _publish(self, inputs: dict[str, DataFrame], cfg: FactConfig, run_id: str, staging: StagingArea,
+                 stop_after: str | None, reduce_source: bool | None) -> int | None:
+        # A missing column stops the run here, before anything is staged.
+        check_schema(inputs["txn_messages"], "txn_messages", fact_input_columns())
+        if self.table_name:
+            self._check_table()
         # Whether the fact is rebuilt is settled when a run starts, also for its restarts.
-        if not staging.is_complete("base"):
-            staging._fs.write_text(staging._marker("base"), "empty" if cfg.is_reload_day() else "newest")
-        rebuild = staging._fs.read_text(staging._marker("base")).strip() == "empty"
-
+        rebuild = self._rebuilds(staging, cfg)
         dimensions = stage_dimensions(inputs, cfg, staging)
         txns = staging.stage("transactions", lambda: stage_transactions(inputs["txn_messages"], cfg),
                              cluster_by=STAGED_CLUSTER_KEYS, spread=row_spread(inputs["txn_messages"]))
         if stop_after == "staging":
-            return FactRun(None, None)
-        source = staging.stage("fact_source", lambda: fact_source_rows(txns, dimensions, cfg, run_ts))
+            return None
+        source = staging.stage("fact_source", lambda: fact_source_rows(txns, dimensions, cfg, cfg.resolved_run_ts()))
         source = with_size_bound(source, staging.size_bytes("fact_source"))
         if stop_after == "source":
-            return FactRun(None, None)
-
+            return None
         # Merged into the newest version, whichever run published it: no run's rows are lost.
-        prior = None if rebuild else self.table.read()
+        prior = None if rebuild else self._stored_rows()
         merged = merge_into_fact(prior, source, cfg, reduce_source)
-        version = self.table.publish(clustered(merged, FACT_LAYOUT, spread=F.xxhash64(FACT_KEY)), run_id)
-        return FactRun(version, self.table.read(version))
+        return self.table.publish(clustered(merged, FACT_LAYOUT, spread=F.xxhash64(FACT_KEY)), run_id)
+
+    def _rebuilds(self, staging: StagingArea, cfg: FactConfig) -> bool:
+        return staging.recorded("base", lambda: {"empty": cfg.is_reload_day()})["empty"]
+
+    def _check_table(self) -> None:
+        lacking = set(fact_column_names()) - set(self.spark.table(self.table_name).columns)
+        if lacking:
+            raise SchemaError(f"table {self.table_name}: {', '.join(sorted(lacking))} (missing)")
+
+    def _stored_rows(self) -> DataFrame | None:
+        """The newest version; rows that the catalog table held before any run become the first one."""
+        if self.table_name and self.table.latest_version() is None and not self.spark.table(self.table_name).isEmpty():
+            self.table.publish(self.spark.table(self.table_name).select(*fact_column_names()))
+        return self.table.read()
+
+    def _report(self, version: int, inputs: dict[str, DataFrame], cfg: FactConfig, run_id: str,
+                staging: StagingArea, reduce_source: bool | None) -> None:
+        earlier = [v for v in self.table.versions() if v < version]
+        prior = self.table.read(earlier[-1]) if earlier and not self._rebuilds(staging, cfg) else None
+        counts = staging.recorded("message_counts", lambda: message_counts(inputs["txn_messages"], cfg))
+        self.table.write_note(version, {
+            "run_id": run_id, **counts, "deduplicated": staging.read("transactions").count(),
+            **merge_counts(prior, staging.read("fact_source"), self.table.read(version), FACT_KEY, FACT_VERSION, cfg,
+                           prior is not None if reduce_source is None else reduce_source)})
+
+    def reports(self) -> DataFrame:
+        """The stored reports, one row per version published with one."""
+        rows = [{"version": v, **note} for v, note in self.table.notes().items()]
+        return self.spark.createDataFrame(rows, REPORT_SCHEMA)
 
     def current(self) -> DataFrame | None:
         return self.table.read()

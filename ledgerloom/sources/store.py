@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
+NOTE = "_note.json"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -126,11 +127,24 @@ class VersionedTable:
         names = self._folders()
         return next((v for v in self.versions() if names[v].partition(".")[2] == quote(run_id, safe="")), None)
 
+    def location(self, version: int) -> str:
+        """The folder that holds ``version``."""
+        return f"{self.root}/{self._folders()[version]}"
+
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version
         if v is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/{self._folders()[v]}")
+        return self.spark.read.parquet(self.location(v))
+
+    def write_note(self, version: int, note: dict) -> None:
+        """Keep ``note`` in the folder of ``version``; readers of the rows don't see it."""
+        self._fs.write_text(f"{self.location(version)}/{NOTE}", json.dumps(note))
+
+    def notes(self) -> dict[int, dict]:
+        """The notes of all complete versions that have one."""
+        paths = {v: f"{self.location(v)}/{NOTE}" for v in self.versions()}
+        return {v: json.loads(self._fs.read_text(path)) for v, path in paths.items() if self._fs.exists(path)}
 
     def publish(self, df: DataFrame, run_id: str = "") -> int:
         """Write ``df`` as the next version; it becomes visible once complete.
@@ -142,6 +156,17 @@ class VersionedTable:
         return v
 
 
+def show_as_table(spark: SparkSession, table_name: str, location: str) -> None:
+    """Let the catalog table ``table_name`` read the folder ``location``.
+
+    Only the catalog entry changes, in one step: queries see the old rows or the new ones, and
+    nothing is copied.
+    """
+    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{escaped}'")
+    spark.catalog.refreshTable(table_name)
+
+
 class StagingArea:
     """Per-run staging tables with completion markers, reusable after a restart."""
 
@@ -156,6 +181,12 @@ class StagingArea:
     def is_complete(self, step: str) -> bool:
         return self._fs.exists(self._marker(step))
 
+    def recorded(self, step: str, build) -> dict:
+        """A small record of this run: built by ``build`` once, then read back."""
+        if not self.is_complete(step):
+            self._fs.write_text(self._marker(step), json.dumps(build()))
+        return self._record(step)
+
     def _record(self, step: str) -> dict:
         return json.loads(self._fs.read_text(self._marker(step)))
 

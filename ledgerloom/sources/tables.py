@@ -59,6 +59,23 @@ def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = Tr
     return with_size_bound(df, _FS(spark, path).size(path))
 
 
+def read_catalog_table(spark: SparkSession, table_name: str, name: str) -> DataFrame:
+    """Read the input table ``name`` from the catalog, where it is called ``table_name``.
+
+    The size of a stored table comes from Spark's statistics.  A view gets none, as Spark only
+    estimates it: a bounded count then decides whether it is small enough to broadcast.
+    """
+    df = check_schema(spark.table(table_name), name)
+    if spark.catalog.getTable(table_name).tableType in ("VIEW", "TEMPORARY"):
+        return df
+    return with_size_bound(df, int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def read_catalog_inputs(spark: SparkSession, table_names: dict[str, str]) -> dict[str, DataFrame]:
+    """The input tables from the catalog; ``table_names`` maps each to its table or view there."""
+    return {name: read_catalog_table(spark, table_name, name) for name, table_name in table_names.items()}
+
+
 def read_inputs(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     names = names or list(INPUT_SCHEMAS)
     return {n: read_table(spark, source_dir, n) for n in names}
