@@ -51,6 +51,12 @@ def stage_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def part_version_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One timeline per part: which description and validity start hold on any date."""
+    parts = staged_dimension(spark, source_dir, "part_master")
+    return _staged(spark, "part_version_timeline", "timeline", lambda: dims.part_version_timeline(parts), PART_KEY)
+
+
 def _stage_dimension_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return _staged(spark, f"stage_{name}", f"dim_{name}",

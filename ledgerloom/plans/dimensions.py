@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.parse import strict_decimal
 from ledgerloom.functions.text import canonical_id, clean_key, pad_code, trim
 from ledgerloom.operators.filters import latest_snapshot
-from ledgerloom.operators.intervals import validity_intervals
+from ledgerloom.operators.intervals import latest_start_timeline, validity_intervals
 from ledgerloom.sources.schemas import PART_KEY
 
 PLANT_ATTRIBUTES = [
@@ -53,6 +53,16 @@ def stage_part_master(src: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def part_version_timeline(parts: DataFrame, null_key: str = "NULL") -> DataFrame:
+    """Staged part versions as one timeline per part, whatever site they come from.
+
+    Keys that are NULL and those that hold the text ``null_key`` are the same, as in the part lookup.
+    """
+    named = parts.withColumns({c: F.coalesce(F.col(c), F.lit(null_key)) for c in PART_KEY})
+    timeline = latest_start_timeline(named, PART_KEY, "effective_in_date", "effective_out_date", "part_desc")
+    return timeline.withColumns({c: F.nullif(F.col(c), F.lit(null_key)) for c in PART_KEY})
+
+
 def stage_fx_rates(src: DataFrame, open_end: dt.date = dt.date(9999, 12, 31)) -> DataFrame:
     """Rates as [effective_date, effective_out) intervals per trimmed currency, with exact
     ratios; an unreadable ratio fails the run."""
