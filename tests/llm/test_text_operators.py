@@ -51,6 +51,29 @@ def test_html_layout():
     assert render_html("<div>" * 5000 + "deep") == "deep"
 
 
+def test_columns_numbers_and_preformatted_parts():
+    assert render_html("<table><tr><td colspan=2>both<td>c<tr><td>1<td>2<td>3</table>") == "both  | c\n1 | 2 | 3"
+    assert render_html("<table><tr><td colspan='2'>a long title<td>c<tr><td>1<td>2<td>3</table>") == "a long title | c\n1 | 2        | 3"
+    assert render_html("<ol start=5><li>a<li>b<li value=9>c<li>d</ol>") == "5. a\n6. b\n9. c\n10. d"
+    assert render_html("<pre>x  y\n z<ul><li>a<li>b</ul><table><tr><td>1<td>2</table>end</pre>") == "x  y\n z\n\n- a\n- b\n\n1 | 2\n\nend"
+
+
+def test_visibility_rules():
+    assert render_html("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>") == "yes"
+    assert render_html("<ul><li style='visibility:hidden'>no<li>yes</ul><p hidden>no<p hidden=until-found>found") == "- yes\n\nfound"
+    page = """<style>/* .e{display:none} */ .a, p#b {display: none} div.c{visibility:hidden} .d{display:none} b.d{display:inline}
+    @media print { .e {display:none} } .f .e {display:none} i:hover{display:none}</style><style media="print">.e{display:none}</style>
+    <i class="x a">no</i><p id=b>no</p><div class=c>no<b class="c">no</b><b style="visibility:visible">yes</b></div><b class=d>bold</b><i class=d>no</i><i class=e>seen</i>
+    <b class=d style="display:none">no</b><i class=a style="display:inline">own</i>"""
+    assert render_html(page) == "yes\nboldseen own"
+
+
+def test_one_long_cell_does_not_blow_up_a_table():
+    page = "<table><tr><td>" + "long cell " * 4000 + "<td>x" + "<tr><td>a<td>b" * 1000 + "</table>"
+    text = render_html(page)
+    assert len(text) < 2 * len(page) and text.split() == ("long cell " * 4000 + "x" + " a b" * 1000).split()
+
+
 def test_labels_of_drawings_are_visible():
     page = """<p>Sales <svg viewBox="0 0 9 9"><title>no</title><desc>no</desc><defs><text>no</text></defs><defs/><title/>
     <rect style="display: none"/><path d="M0 0"/><text x="1">Jan</text><text x="5">Feb<tspan dy="1em">2025</tspan></text><text>H<tspan>2</tspan>O</text></svg>rose</p>
