@@ -18,6 +18,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import lookup_join
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -95,9 +97,13 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], min_support: float = 0.00
     mined = (sets.withColumn("token", F.explode("_tokens")).join(index, "token")
              .where(F.size(F.array_except("needs", "_tokens")) == 0)
              .groupBy("_tokens").agg(F.max(F.struct("confidence", "support", "verdict"))["verdict"].alias("_mined")))
-    return (judged.join(mined, "_tokens", "left")
+    # Many pages may share one token set.  Its short digest keeps the verdicts small enough to send
+    # to every task; more of them than that are joined with the pages of a frequent set spread out.
+    digest = F.md5(F.to_json("_tokens"))
+    found = mined.where("_mined is not null").select(digest.alias("_set"), "_mined")
+    return (lookup_join(judged.withColumn("_digest", digest), found, ["_digest"], ["_set"], broadcast_rows=200_000, hot_rows=100_000)
             .withColumn("verdict", F.coalesce("_listed", "_mined", F.lit(otherwise)))
-            .drop("_tokens", "_listed", "_mined"))
+            .drop("_tokens", "_listed", "_mined", "_digest", "_set"))
 
 
 def url_verdicts(spark, source_dir: str) -> DataFrame:
