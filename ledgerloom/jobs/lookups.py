@@ -17,12 +17,12 @@ from ledgerloom.functions.rules import (
 )
 from ledgerloom.functions.text import compose_part_number, trim
 from ledgerloom.jobs.common import staged_dimension, staged_messages
-from ledgerloom.operators.dedup import content_hash, top1
 from ledgerloom.plans.enrich import (
     join_department, join_part_master, join_part_plant, join_plant, join_rates, join_site,
     join_work_center, part_lookup_date,
 )
-from ledgerloom.plans.transactions import CLEAN_PART_KEY, delivery_key
+from ledgerloom.plans.measures import resolve_fanout
+from ledgerloom.plans.transactions import CLEAN_PART_KEY, REPORT_TIES
 from ledgerloom.sources.schemas import PART_KEY
 from ledgerloom.sources.tables import read_table
 
@@ -168,9 +168,7 @@ def fanout_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     then the latest validity start (NULL last).  All columns of the kept row."""
     cfg = FactConfig()
     rows = join_part_master(staged_messages(spark, source_dir), staged_dimension(spark, source_dir, "part_master"), cfg, **KW)
-    return top1(rows, delivery_key(raw_parts=False),
-                [F.col("ingest_ts").desc_nulls_last(), F.col("part_effective_in_date").desc_nulls_last(),
-                 content_hash(rows).desc()])
+    return resolve_fanout(rows, REPORT_TIES)
 
 
 def fanout_resolution(spark: SparkSession, source_dir: str) -> DataFrame:

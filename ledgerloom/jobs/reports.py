@@ -19,6 +19,7 @@ from ledgerloom.jobs.common import FIRST_RUN_TS, inputs, staged_dimension, stage
 from ledgerloom.jobs.lookups import KW, budgeted_work_standard_rows, extended_cost_rows, group_key, usd_values
 from ledgerloom.plans.enrich import join_part_plant, join_rates
 from ledgerloom.plans.fact import build_fact_rows
+from ledgerloom.plans.transactions import REPORT_TIES
 
 MONTH = "month"
 
@@ -34,7 +35,7 @@ def _with_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def plant_month_extended_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extended actual cost in USD per effective plant and business month."""
-    fact = build_fact_rows(inputs(spark, source_dir), FactConfig(run_ts=FIRST_RUN_TS), FIRST_RUN_TS)
+    fact = build_fact_rows(inputs(spark, source_dir), FactConfig(run_ts=FIRST_RUN_TS), FIRST_RUN_TS, REPORT_TIES)
     return fact.groupBy(F.col("plant").alias("effective_plant_key"), month_of("source_business_date").alias(MONTH)).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("txn_qty_signed").alias("qty"),

@@ -5,8 +5,8 @@ several rows per key (sites with two names, departments listed twice, work cente
 one row per part, part-plant repeats) are resolved to one deterministic row per key
 before the join, so the large side is never multiplied by them; any one of those rows
 is an allowed answer, because the fact's final deduplication does not order by them.
-The part master is joined on its effective-dated interval and may match several
-versions; the fact's deduplication keeps the one with the latest validity start.
+Part versions are looked up in a timeline on which the latest validity start holds, so a
+date finds one version at most.  Every lookup therefore returns each message exactly once.
 """
 
 from __future__ import annotations
@@ -50,19 +50,20 @@ def rate_lookup_table(rates: DataFrame) -> DataFrame:
     return rates.groupBy("currency", "effective_date", "effective_out").agg(F.max("usd_ratio").alias("usd_ratio"))
 
 
-def join_part_master(txns: DataFrame, part_master: DataFrame, cfg: FactConfig, **kw) -> DataFrame:
-    """Part description and validity start of every version valid on the lookup date."""
+def join_part_master(txns: DataFrame, part_master: DataFrame, cfg: FactConfig,
+                     valid: tuple[str, str] = ("effective_in_date", "effective_out_date"), **kw) -> DataFrame:
+    """Part description and validity start of every version valid on the lookup date.  ``valid`` names
+    the columns that bound a version (the second exclusive)."""
     left = with_part_join_key(txns, CLEAN_PART_KEY, cfg).withColumn("part_lookup_date", part_lookup_date(cfg))
     dim = with_part_join_key(
-        part_master.select(*PART_KEY, "part_desc", "effective_in_date", "effective_out_date"),
+        part_master.select(*PART_KEY, "part_desc", F.col("effective_in_date").alias("part_effective_in_date"),
+                           F.col(valid[0]).alias("_pm_from"), F.col(valid[1]).alias("_pm_to")),
         PART_KEY, cfg, names=[f"_pm{i}" for i in range(4)],
-    ).select(*[f"_pm{i}" for i in range(4)], "part_desc",
-             F.col("effective_in_date").alias("part_effective_in_date"),
-             F.col("effective_out_date").alias("_pm_out"))
+    ).drop(*PART_KEY)
     dim = bounded_like(dim, part_master)
-    extra = (F.col("part_lookup_date") >= F.col("part_effective_in_date")) & (F.col("part_lookup_date") < F.col("_pm_out"))
+    extra = (F.col("part_lookup_date") >= F.col("_pm_from")) & (F.col("part_lookup_date") < F.col("_pm_to"))
     out = lookup_join(left, dim, PART_JOIN_KEY, [f"_pm{i}" for i in range(4)], extra, spread=row_spread(txns), **kw)
-    return out.drop(*[f"_pm{i}" for i in range(4)], "_pm_out")
+    return out.drop(*[f"_pm{i}" for i in range(4)], "_pm_from", "_pm_to")
 
 
 def join_part_plant(txns: DataFrame, part_plant: DataFrame, cfg: FactConfig, resolve: bool = True, **kw) -> DataFrame:
@@ -141,10 +142,9 @@ def join_work_center(txns: DataFrame, work_centers: DataFrame, resolve: bool = T
 
 
 def enrich_transactions(txns: DataFrame, dims: dict[str, DataFrame], cfg: FactConfig) -> DataFrame:
-    """Staged messages with every dimension attached (one row per message version and
-    part-master match)."""
+    """Staged messages with every dimension attached; no row is lost or multiplied."""
     kw = {"broadcast_rows": cfg.broadcast_row_limit, "hot_rows": cfg.hot_key_rows}
-    out = join_part_master(txns, dims["part_master"], cfg, **kw)
+    out = join_part_master(txns, dims["part_versions"], cfg, valid=("valid_from", "valid_to"), **kw)
     out = join_part_plant(out, dims["part_plant"], cfg, **kw)
     out = join_rates(out, dims["fx_rates"], cfg, **kw)
     out = join_site(out, dims["sites"], dims["countries"], **kw)

@@ -20,11 +20,11 @@ from ledgerloom.functions.parse import ntz_literal
 from ledgerloom.operators.merge import latest_per_key, upsert_newer
 from ledgerloom.plans import dimensions as dims
 from ledgerloom.plans.enrich import enrich_transactions
-from ledgerloom.plans.measures import derive_measures, resolve_fanout
+from ledgerloom.plans.measures import derive_measures
 from ledgerloom.plans.run_report import REPORT_SCHEMA, merge_counts, message_counts
 from ledgerloom.plans.transactions import STAGED_CLUSTER_KEYS, row_spread, stage_transactions
-from ledgerloom.sources.schemas import PASS_THROUGH_COLUMNS, fact_input_columns
-from ledgerloom.operators.joins import bounded_like, with_size_bound
+from ledgerloom.sources.schemas import PART_KEY, PASS_THROUGH_COLUMNS, fact_input_columns
+from ledgerloom.operators.joins import bounded_like, size_bound, with_size_bound
 from ledgerloom.sources.store import StagingArea, VersionedTable, clustered, show_as_table
 from ledgerloom.sources.tables import SchemaError, check_schema
 
@@ -96,7 +96,7 @@ def fact_column_names() -> list[str]:
 
 
 def stage_dimensions(inputs: dict[str, DataFrame], cfg: FactConfig, staging: StagingArea | None) -> dict[str, DataFrame]:
-    """The seven staged dimensions (plus the country table, used as stored)."""
+    """The seven staged dimensions, the timeline of part versions, and the country table as stored."""
     builders = {
         "part_master": lambda: dims.stage_part_master(inputs["part_master"]),
         "fx_rates": lambda: dims.stage_fx_rates(inputs["fx_rates"], cfg.open_interval_end),
@@ -115,22 +115,30 @@ def stage_dimensions(inputs: dict[str, DataFrame], cfg: FactConfig, staging: Sta
             out[name] = staging.stage(f"dim_{name}", build, cluster_by=dims.CLUSTER_KEYS[name])
             # The staged size bounds every lookup table derived from this dimension.
             out[name] = with_size_bound(out[name], staging.size_bytes(f"dim_{name}"))
+    timeline = lambda: dims.part_version_timeline(out["part_master"], cfg.part_key_null_sentinel or "NULL")
+    if staging is None:
+        stored = size_bound(out["part_master"])
+        # Where versions interrupt each other, n of them make fewer than 2n periods.
+        out["part_versions"] = with_size_bound(timeline(), stored and 2 * stored)
+    else:
+        versions = staging.stage("part_versions", timeline, cluster_by=PART_KEY)
+        out["part_versions"] = with_size_bound(versions, staging.size_bytes("part_versions"))
     out["countries"] = inputs["countries"]
     return out
 
 
 def fact_source_rows(txns: DataFrame, dimensions: dict[str, DataFrame], cfg: FactConfig, run_ts: dt.datetime) -> DataFrame:
-    """Fact rows of one run, one per message version (an id may appear several times),
+    """Fact rows of one run, one for each of ``txns`` (an id may appear several times),
     with the surviving delivery's ingest time kept in ``_ingest_ts`` for the merge."""
-    enriched = enrich_transactions(txns, dimensions, cfg)
-    measured = derive_measures(resolve_fanout(enriched), cfg)
+    measured = derive_measures(enrich_transactions(txns, dimensions, cfg), cfg)
     return map_fact_columns(measured.withColumn(INGEST, F.col("ingest_ts")), run_ts, keep=(INGEST,))
 
 
-def build_fact_rows(inputs: dict[str, DataFrame], cfg: FactConfig, run_ts: dt.datetime) -> DataFrame:
-    """The whole first-load computation as one lazy plan (no staging, no merge)."""
+def build_fact_rows(inputs: dict[str, DataFrame], cfg: FactConfig, run_ts: dt.datetime, ties: list[str] | None = None) -> DataFrame:
+    """The whole first-load computation as one lazy plan (no staging, no merge).  With ``ties`` (see
+    ``latest_delivery``) a report reads only the message columns it needs."""
     dimensions = stage_dimensions(inputs, cfg, None)
-    txns = stage_transactions(inputs["txn_messages"], cfg)
+    txns = stage_transactions(inputs["txn_messages"], cfg, ties, raw_parts=False)
     return fact_source_rows(txns, dimensions, cfg, run_ts).drop(INGEST)
 
 
@@ -170,14 +178,16 @@ class FactJob:
         self.table_name = table_name
 
     def run(self, inputs: dict[str, DataFrame], cfg: FactConfig, run_id: str,
-            stop_after: str | None = None, reduce_source: bool | None = None, report: bool = False) -> FactRun:
+            stop_after: str | None = None, reduce_source: bool | None = None, report: bool = False,
+            dimensions_of: str | None = None) -> FactRun:
         """Build and publish the fact of one run.  With ``report``, what the run read, kept and
-        changed is counted and stored with the version (see ``reports``)."""
+        changed is counted and stored with the version (see ``reports``).  Runs that name the same
+        ``dimensions_of`` stage the dimensions once and share them."""
         staging = StagingArea(self.spark, f"{self.root}/_staging", run_id)
         done = self.table.version_of_run(run_id)
         reused = done is not None
         if not reused:
-            done = self._publish(inputs, cfg, run_id, staging, stop_after, reduce_source)
+            done = self._publish(inputs, cfg, run_id, staging, stop_after, reduce_source, dimensions_of)
             if done is None:
                 return FactRun(None, None)
         if self.table_name and done == self.table.latest_version():
@@ -187,15 +197,16 @@ class FactJob:
         return FactRun(done, self.table.read(done), reused_publish=reused)
 
     def _publish(self, inputs: dict[str, DataFrame], cfg: FactConfig, run_id: str, staging: StagingArea,
-                 stop_after: str | None, reduce_source: bool | None) -> int | None:
+                 stop_after: str | None, reduce_source: bool | None, dimensions_of: str | None) -> int | None:
         # A missing column stops the run here, before anything is staged.
         check_schema(inputs["txn_messages"], "txn_messages", fact_input_columns())
         if self.table_name:
             self._check_table()
         # Whether the fact is rebuilt is settled when a run starts, also for its restarts.
         rebuild = self._rebuilds(staging, cfg)
-        dimensions = stage_dimensions(inputs, cfg, staging)
-        txns = staging.stage("transactions", lambda: stage_transactions(inputs["txn_messages"], cfg),
+        shared = StagingArea(self.spark, f"{self.root}/_staging", dimensions_of) if dimensions_of else staging
+        dimensions = stage_dimensions(inputs, cfg, shared)
+        txns = staging.stage("transactions", lambda: stage_transactions(inputs["txn_messages"], cfg, raw_parts=False),
                              cluster_by=STAGED_CLUSTER_KEYS, spread=row_spread(inputs["txn_messages"]))
         if stop_after == "staging":
             return None
@@ -228,7 +239,7 @@ class FactJob:
         prior = self.table.read(earlier[-1]) if earlier and not self._rebuilds(staging, cfg) else None
         counts = staging.recorded("message_counts", lambda: message_counts(inputs["txn_messages"], cfg))
         self.table.write_note(version, {
-            "run_id": run_id, **counts, "deduplicated": staging.read("transactions").count(),
+            "run_id": run_id, **counts,
             **merge_counts(prior, staging.read("fact_source"), self.table.read(version), FACT_KEY, FACT_VERSION, cfg,
                            prior is not None if reduce_source is None else reduce_source)})
 

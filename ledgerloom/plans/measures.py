@@ -19,11 +19,15 @@ from ledgerloom.plans.transactions import delivery_key
 from ledgerloom.sources.schemas import INT_TEXT_COLUMNS, REF_PART_KEY
 
 
-def resolve_fanout(enriched: DataFrame) -> DataFrame:
+def resolve_fanout(enriched: DataFrame, ties: list[str]) -> DataFrame:
     """One row per message version with the cleaned part key: the latest delivery, then
-    the latest part validity start (NULL last); remaining ties go to a row hash."""
+    the latest part validity start (NULL last); remaining ties go to a hash of ``ties``.
+
+    For rows that every matching part version has multiplied.  The fact job looks parts up in their
+    timeline, which finds one version at most, and needs no second deduplication.
+    """
     order = [F.col("ingest_ts").desc_nulls_last(), F.col("part_effective_in_date").desc_nulls_last(),
-             content_hash(enriched).desc()]
+             content_hash(enriched.select(*ties)).desc()]
     return top1(enriched, delivery_key(raw_parts=False), order)
 
 

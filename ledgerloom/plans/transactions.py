@@ -31,13 +31,14 @@ def eligible_messages(messages: DataFrame, cfg: FactConfig) -> DataFrame:
     return eligible(messages, cfg.processed_status, cfg.rule_codes)
 
 
-def latest_delivery(messages: DataFrame, ties: list[str] | None = None) -> DataFrame:
-    """Keep the latest delivery (greatest ingest_ts) of each message version.
+def latest_delivery(messages: DataFrame, ties: list[str] | None = None, raw_parts: bool = True) -> DataFrame:
+    """Keep the latest delivery (greatest ingest_ts) of each message version.  With ``raw_parts=False``
+    (the messages have their cleaned part key) deliveries whose part text differs only in padding are one version.
 
     Ties on ingest_ts are broken by a hash of the whole row, so reruns pick the same row, or
     of the columns ``ties`` only: then a report reads no columns but those it needs.
     """
-    return top1(messages, delivery_key(raw_parts=True),
+    return top1(messages, delivery_key(raw_parts),
                 [F.col("ingest_ts").desc_nulls_last(), content_hash(messages.select(*(ties or messages.columns))).desc()])
 
 
@@ -54,11 +55,11 @@ def with_join_keys(df: DataFrame, cfg: FactConfig) -> DataFrame:
     })
 
 
-def stage_transactions(messages: DataFrame, cfg: FactConfig, ties: list[str] | None = None) -> DataFrame:
-    """Eligible messages, latest delivery per version, with cleaned part keys and the
-    derived join keys; every raw column is kept."""
-    deduped = latest_delivery(eligible_messages(messages, cfg), ties)
-    return with_join_keys(with_clean_part_key(deduped), cfg)
+def stage_transactions(messages: DataFrame, cfg: FactConfig, ties: list[str] | None = None, raw_parts: bool = True) -> DataFrame:
+    """Eligible messages, latest delivery per version (see ``latest_delivery``), with cleaned part
+    keys and the derived join keys; every raw column is kept."""
+    keyed = with_clean_part_key(eligible_messages(messages, cfg))
+    return with_join_keys(latest_delivery(keyed, ties or messages.columns, raw_parts), cfg)
 
 
 def row_spread(df: DataFrame) -> Column:

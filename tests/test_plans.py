@@ -31,6 +31,17 @@ def test_fact_plan_pushes_filters_and_prunes_before_shuffles(fact_plan):
         assert op not in fact_plan
 
 
+def test_fact_moves_whole_messages_once(fact_plan):
+    """One deduplication shuffles the messages; all lookups of the small tables are broadcast."""
+    moved = [line for line in fact_plan.splitlines() if "Exchange hashpartitioning" in line and "txn_last_update_timestamp" in line]
+    assert len(moved) == 1
+
+
+def test_cost_report_reads_only_the_message_columns_it_needs(spark, small_dir):
+    read = [line for line in plan_text(reports.plant_month_extended_cost(spark, small_dir)).splitlines() if "ep_cost_amt" in line and "FileScan" in line]
+    assert read and all("verification_crct_desc" not in line for line in read)
+
+
 @pytest.mark.parametrize("job", [lookups.usd_conversion, reports.plant_part_running_balance, reports.top_parts_by_cost,
                                  quality.out_of_order_versions, quality.part_validity_overlaps, quality.late_arrival_lag])
 def test_report_plans_have_no_slow_operators(spark, small_dir, job):

@@ -5,8 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
+from ledgerloom.config import FactConfig
+from ledgerloom.jobs.common import inputs
+from ledgerloom.jobs.lookups import fanout_rows
 from ledgerloom.operators.intervals import latest_start_timeline
 from ledgerloom.plans.dimensions import part_version_timeline
+from ledgerloom.plans.enrich import enrich_transactions
+from ledgerloom.plans.fact import stage_dimensions
+from ledgerloom.plans.transactions import REPORT_TIES, stage_transactions
 from ledgerloom.sources.schemas import PART_KEY
 
 DAY_0 = dt.date(1969, 12, 20)
@@ -49,3 +57,17 @@ def test_null_part_keys_and_their_text_are_one_part(spark):
     found = part_version_timeline(parts).orderBy("valid_from").collect()
     assert [(r.part_prefix_num, r.part_desc, r.valid_from, r.valid_to) for r in found] == [
         (None, "old", day(0), day(3)), (None, "new", day(3), day(5)), (None, "old", day(5), day(9))]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_fact_lookup_keeps_what_resolving_all_matches_keeps(spark, request, folder):
+    """The timeline gives each message version the delivery and part version that remain when every
+    match is joined first and the best one kept afterwards."""
+    source = request.getfixturevalue(folder)
+    ins, cfg = inputs(spark, source), FactConfig()
+    staged = stage_transactions(ins["txn_messages"], cfg, REPORT_TIES, raw_parts=False)
+    found = enrich_transactions(staged, stage_dimensions(ins, cfg, None), cfg)
+    columns = ["object_storage_id", "txn_last_update_timestamp", *[f"{c}_clean" for c in PART_KEY], "txn_rule_code",
+               "ingest_ts", "part_effective_in_date"]
+    rows = lambda df: sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
+    assert rows(found) == rows(fanout_rows(spark, source))
