@@ -1,4 +1,4 @@
-"""Typed fields, business rules, USD conversion and the final one-row-per-version pick."""
+"""Typed fields, business rules, USD conversion, and the pick among several part matches."""
 
 from __future__ import annotations
 
