@@ -71,3 +71,12 @@ def test_fact_lookup_keeps_what_resolving_all_matches_keeps(spark, request, fold
                "ingest_ts", "part_effective_in_date"]
     rows = lambda df: sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
     assert rows(found) == rows(fanout_rows(spark, source))
+
+
+def test_timeline_never_broadcasts_its_blocks(spark, tmp_path):
+    """A period is cut into many blocks, so the stored size of the versions says little about them."""
+    spark.createDataFrame([("k", day(0), day(9), "x"), ("k", day(3), day(5), "y")], "k string, a date, b date, v string").write.parquet(
+        str(tmp_path / "versions"))
+    timeline = latest_start_timeline(spark.read.parquet(str(tmp_path / "versions")), ["k"], "a", "b", "v")
+    assert "Broadcast" not in timeline._jdf.queryExecution().executedPlan().toString()
+    assert timeline.count() == 3
