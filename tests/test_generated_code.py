@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import divide_exact, minus, times_rate
-from ledgerloom.operators.joins import fits_broadcast
+from ledgerloom.operators.joins import BROADCAST_BYTES, fits_broadcast, memory_bytes
 
 COMPILED = 8000  # bytes; the Java compiler leaves longer methods to the interpreter
 
@@ -53,3 +53,9 @@ def test_wide_tables_are_not_broadcast_by_row_count(spark):
     wide = rows.select(*[F.col("id").alias(f"c{i}") for i in range(100)])
     assert fits_broadcast(rows, 10_000, stored_bytes=1_000_000)
     assert not fits_broadcast(wide, 10_000, stored_bytes=1_000_000)
+
+
+def test_compressed_tables_are_measured_as_they_are_in_memory(spark):
+    rows = spark.range(600_000).select("id", F.lit("x").alias("text"))
+    assert memory_bytes(rows, 1_000_000) > 0.8 * BROADCAST_BYTES
+    assert memory_bytes(rows.limit(10), 1_000_000) == 1_000_000
