@@ -126,3 +126,21 @@ def test_upsert_newer_rules(spark):
     # The salted path gives the same result.
     salted = upsert_newer(target, reduced, "id", "v", broadcast_rows=0, hot_rows=1)
     assert sorted(((r.id, r.payload) for r in salted.collect()), key=repr) == out
+
+
+def test_upsert_never_broadcasts_the_ids_of_a_large_target(spark, tmp_path):
+    """A wide stored table has many more ids than Spark's estimate of their compressed size suggests."""
+    wide = [F.lit(None).cast("string").alias(f"c{i}") for i in range(50)]
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("id"), F.lit(TS(2025, 1, 1)).cast("timestamp_ntz").alias("v"), *wide)
+    rows.write.parquet(f"{tmp_path}/target")
+    target = spark.read.parquet(f"{tmp_path}/target")
+    source = target.withColumn("id", F.concat("id", F.lit("x")))
+
+    def broadcasts_ids(limit: int) -> bool:
+        plan = upsert_newer(target, source, "id", "v", broadcast_rows=limit)._jdf.queryExecution().sparkPlan().toString()
+        joins = [line for line in plan.splitlines() if "LeftAnti" in line]
+        assert joins
+        return any("BroadcastHashJoin" in line for line in joins)
+
+    assert broadcasts_ids(2000)
+    assert not broadcasts_ids(1999)
