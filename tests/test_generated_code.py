@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import divide_exact, minus, times_rate
+from ledgerloom.jobs.fact import enriched_transactions, fact_columns
 from ledgerloom.operators.joins import BROADCAST_BYTES, fits_broadcast, memory_bytes
 
 COMPILED = 8000  # bytes; the Java compiler leaves longer methods to the interpreter
@@ -30,6 +32,17 @@ def test_money_is_compiled(spark):
         spark.conf.set("spark.sql.adaptive.enabled", before)
 
 
+@pytest.mark.parametrize("job", [enriched_transactions, fact_columns])
+def test_lookups_of_messages_are_compiled(spark, small_dir, job):
+    """All lookups of a message become one generated method; what they attach must not make it too long."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert 0 < largest_method(job(spark, small_dir)) < COMPILED
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def test_short_and_long_division_agree(spark):
     cases = [("0.000000001", 2), ("0.000000005", 10), ("-1.000000015", 10), ("9999999999999.999999999", 999999999), ("10000000000000", 3),
              ("1", 0), ("7", -3), ("99999999999999999999999999999.999999999", 1), ("1.5", 10 ** 12)]
